@@ -64,9 +64,11 @@ def exact_lags(
     tails = base.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") <= n)
     tails = tails.select(key, BUCKET, *order, "_v")
     across = Window.partitionBy(key).orderBy(BUCKET, *order)
-    nexts = F.array(*[F.lead(BUCKET, k).over(across) for k in range(1, n + 1)])
-    targets = F.array_distinct(F.filter(nexts, lambda b: b.isNotNull() & (b != F.col(BUCKET))))
-    carry = tails.select(key, F.explode(targets).alias(BUCKET), *order, "_v").withColumn(OWN, F.lit(False))
+    nexts = tails.select(
+        key, BUCKET, *order, "_v", F.array(*[F.lead(BUCKET, k).over(across) for k in range(1, n + 1)]).alias("_next")
+    )
+    targets = F.array_distinct(F.filter("_next", lambda b: b.isNotNull() & (b != F.col(BUCKET))))
+    carry = nexts.select(key, F.explode(targets).alias(BUCKET), *order, "_v").withColumn(OWN, F.lit(False))
     own_rows = base.withColumn(OWN, F.lit(True))
     cols = own_rows.columns
     carry_full = carry.select(
