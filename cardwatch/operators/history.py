@@ -45,23 +45,30 @@ def _group_cols(df: DataFrame, key: str) -> list[str]:
 # ---------------------------------------------------------------------------------------------
 
 
-def absences(events: DataFrame, snapshots: DataFrame, key: str, inclusive: bool = True) -> DataFrame:
+def absences(
+    events: DataFrame, snapshots: DataFrame, key: str, inclusive: bool = True, snapshot_dates: DataFrame | None = None
+) -> DataFrame:
     """``(key, snapshot_date)`` for every snapshot that misses a key with events by that date.
 
     A key counts from its first ``batch_date`` on: snapshots dated on or after it when
     ``inclusive``, strictly after it otherwise. Keys only ever seen in snapshots are ignored.
-    Per key the work is bounded by the number of snapshot dates.
+    Per key the work is bounded by the number of snapshot dates. ``snapshot_dates`` lists every
+    snapshot date when ``snapshots`` holds only some keys' rows.
     """
     added = GROUP not in events.columns
     if added:
         events = events.withColumn(GROUP, F.lit(""))
         snapshots = snapshots.withColumn(GROUP, F.lit(""))
+        if snapshot_dates is not None:
+            snapshot_dates = snapshot_dates.withColumn(GROUP, F.lit(""))
     grp = [GROUP, key]
     first = events.groupBy(*grp).agg(F.min("batch_date").alias("_first"))
     present = snapshots.groupBy(*grp).agg(F.collect_set("snapshot_date").alias("_present"))
     # One row per dimension: its sorted snapshot dates (one element per calendar day at most), so
     # the broadcast is bounded by the number of days covered.
-    dates = snapshots.groupBy(GROUP).agg(F.array_sort(F.collect_set("snapshot_date")).alias("_dates"))
+    dates = (snapshot_dates if snapshot_dates is not None else snapshots).groupBy(GROUP).agg(
+        F.array_sort(F.collect_set("snapshot_date")).alias("_dates")
+    )
     cand = first.join(present, grp, "left").join(F.broadcast(dates), GROUP)
     after = (lambda d: d >= F.col("_first")) if inclusive else (lambda d: d > F.col("_first"))
     missing = F.array_except(F.filter("_dates", after), F.coalesce("_present", F.array().cast("array<date>")))
@@ -104,7 +111,7 @@ aggregate(
 """
 
 
-def deletions(events: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
+def deletions(events: DataFrame, snapshots: DataFrame, key: str, snapshot_dates: DataFrame | None = None) -> DataFrame:
     """Deletion events ``(key, snapshot_date, tomb_start)`` added by the key snapshots.
 
     A key missing from consecutive snapshots is deleted once, at the first; it can be deleted
@@ -113,7 +120,7 @@ def deletions(events: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
     in date order with ``aggregate``, on the executors.
     """
     grp = _group_cols(events, key)
-    missing = absences(events, snapshots, key, inclusive=True)
+    missing = absences(events, snapshots, key, inclusive=True, snapshot_dates=snapshot_dates)
     probes = _as_of_latest_start(events, missing, key, inclusive=True)
     folded = probes.groupBy(*grp).agg(
         F.array_sort(F.collect_list(F.struct("snapshot_date", "latest"))).alias("_probes")
@@ -203,13 +210,14 @@ def build_history(
     snapshots: DataFrame | None = None,
     tracked: list[str] | tuple[str, ...] | None = None,
     upto: date | None = None,
+    snapshot_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Full history from all events and snapshots (up to and including ``upto`` when given)."""
     if upto is not None:
         events = events.where(F.col("batch_date") <= F.lit(upto))
         if snapshots is not None:
             snapshots = snapshots.where(F.col("snapshot_date") <= F.lit(upto))
-    dels = deletions(events, snapshots, key) if snapshots is not None else None
+    dels = deletions(events, snapshots, key, snapshot_dates) if snapshots is not None else None
     return versions(events, key, attributes, dels, tracked)
 
 
@@ -350,6 +358,40 @@ def merge_batch(
     return unchanged.select(*rebuilt.columns).unionByName(rebuilt)
 
 
+def merge_batches(
+    history: DataFrame | None,
+    archive: DataFrame | None,
+    new_events: DataFrame,
+    snapshots: DataFrame | None,
+    new_snapshots: DataFrame | None,
+    key: str,
+    attributes: list[str] | tuple[str, ...],
+    tracked: list[str] | tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Applies one or more new batches (a catch-up run) to a stored history.
+
+    ``history`` covers the data before the new batches, ``archive`` their events, ``snapshots``
+    every snapshot up to the run's date and ``new_snapshots`` those taken since the last run.
+    Touched keys (with new events, or live and missing from a new snapshot) are rebuilt exactly
+    from their archived and new events; every other version passes through unchanged.
+    """
+    if history is None or archive is None:
+        return build_history(new_events, key, attributes, snapshots, tracked)
+    touched = new_events.select(key)
+    if new_snapshots is not None:
+        live_keys = current_rows(history).select(key, F.lit(None).cast("date").alias("batch_date"))
+        probe = live_keys.unionByName(new_events.select(key, "batch_date"))
+        probe = probe.withColumn("batch_date", F.coalesce("batch_date", F.lit("0001-01-01").cast("date")))
+        touched = touched.unionByName(absences(probe, new_snapshots, key).select(key))
+    touched = touched.distinct()
+    events = archive.join(touched, key, "left_semi").unionByName(new_events.join(touched, key, "left_semi"))
+    snaps = snapshots.join(touched, key, "left_semi") if snapshots is not None else None
+    dates = snapshots.select("snapshot_date").distinct() if snapshots is not None else None
+    rebuilt = build_history(events, key, attributes, snaps, tracked, snapshot_dates=dates)
+    unchanged = history.join(touched, key, "left_anti")
+    return unchanged.select(*rebuilt.columns).unionByName(rebuilt)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reading a history
 # ---------------------------------------------------------------------------------------------
