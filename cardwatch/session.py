@@ -56,3 +56,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder, for one run."""
     return f"{checkpoint_root(spark)}/cardwatch-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (needed by the pandas-based operators).
+
+    On a cluster the package is normally installed on the executors or passed with
+    ``--py-files``; when the shared checkpoint folder is a local path, a zip of the package is
+    written there once per session and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:") :] if root.startswith("file:") else root
+    if "://" in local:
+        _SHIPPED.add(id(sc))
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(local, f"cardwatch-package-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target_dir, exist_ok=False)
+    target = os.path.join(target_dir, "cardwatch.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
