@@ -91,3 +91,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Writes ``df`` to a fresh folder under the shared checkpoint folder and reads it back.
+
+    Used for static inputs of long-running streams, so each micro-batch reads a stored table
+    instead of recomputing it, and the lineage is cut.
+    """
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
