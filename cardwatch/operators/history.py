@@ -76,24 +76,6 @@ def absences(
     return out.drop(GROUP) if added else out
 
 
-def _as_of_latest_start(events: DataFrame, probes: DataFrame, key: str, inclusive: bool) -> DataFrame:
-    """For each probe ``(key, snapshot_date)``: ``latest``, the greatest event start among events of
-    batches dated on or before (``inclusive``) or strictly before the probe date."""
-    grp = _group_cols(events, key)
-    per_batch = events.groupBy(*grp, "batch_date").agg(F.max("start").alias("_bmax"))
-    order_probe, order_event = (1, 0) if inclusive else (0, 1)
-    u = per_batch.select(*grp, F.col("batch_date").alias("_d"), F.lit(order_event).alias("_o"), "_bmax").unionByName(
-        probes.select(*grp, F.col("snapshot_date").alias("_d"), F.lit(order_probe).alias("_o"),
-                      F.lit(None).cast("timestamp_ntz").alias("_bmax"))
-    )
-    w = _unbounded_to_current(Window.partitionBy(*grp).orderBy("_d", "_o"))
-    return (
-        u.withColumn("latest", F.max("_bmax").over(w))
-        .where(F.col("_o") == order_probe)
-        .select(*grp, F.col("_d").alias("snapshot_date"), "latest")
-    )
-
-
 _FOLD = """
 aggregate(
   _probes,
@@ -110,22 +92,52 @@ aggregate(
   acc -> acc.out)
 """
 
+# Per key: the missing snapshots (dated on or after the first batch), each with the latest event
+# start among batches dated on or before it.
+_PROBES = """
+transform(
+  array_sort(array_except(filter(_dates, d -> d >= array_min(transform(_batches, b -> b.batch_date))), _present)),
+  d -> named_struct(
+    'snapshot_date', d,
+    'latest', array_max(transform(filter(_batches, b -> b.batch_date <= d), b -> b.bmax))))
+"""
+
 
 def deletions(events: DataFrame, snapshots: DataFrame, key: str, snapshot_dates: DataFrame | None = None) -> DataFrame:
     """Deletion events ``(key, snapshot_date, tomb_start)`` added by the key snapshots.
 
     A key missing from consecutive snapshots is deleted once, at the first; it can be deleted
     again only after an event at or after its deletion (a return). Deciding this needs the
-    previous decision, so each key's missing snapshots (at most one per snapshot date) are folded
-    in date order with ``aggregate``, on the executors.
+    previous decision, so each key's missing snapshots are folded in date order with
+    ``aggregate``. Events are first combined per key and batch date (map-side), so the per-key
+    arrays hold one entry per batch date and per snapshot date, never one per row.
+    ``snapshot_dates`` lists every snapshot date when ``snapshots`` holds only some keys' rows.
     """
-    grp = _group_cols(events, key)
-    missing = absences(events, snapshots, key, inclusive=True, snapshot_dates=snapshot_dates)
-    probes = _as_of_latest_start(events, missing, key, inclusive=True)
-    folded = probes.groupBy(*grp).agg(
-        F.array_sort(F.collect_list(F.struct("snapshot_date", "latest"))).alias("_probes")
+    added = GROUP not in events.columns
+    if added:
+        events = events.withColumn(GROUP, F.lit(""))
+        snapshots = snapshots.withColumn(GROUP, F.lit(""))
+        if snapshot_dates is not None:
+            snapshot_dates = snapshot_dates.withColumn(GROUP, F.lit(""))
+    grp = [GROUP, key]
+    batch_type = "struct<batch_date: date, bmax: timestamp_ntz>"
+    per_batch = events.groupBy(*grp, "batch_date").agg(F.max("start").alias("bmax"))
+    rows = per_batch.select(*grp, F.struct("batch_date", "bmax").alias("_b"), F.lit(None).cast("date").alias("_p")).unionByName(
+        snapshots.select(*grp, F.lit(None).cast(batch_type).alias("_b"), F.col("snapshot_date").alias("_p"))
+    )
+    per_key = (
+        rows.groupBy(*grp)
+        .agg(F.collect_list("_b").alias("_batches"), F.collect_set("_p").alias("_present"))
+        .where(F.size("_batches") > 0)
+    )
+    # One row per dimension: its sorted snapshot dates (one element per calendar day at most), so
+    # the broadcast is bounded by the number of days covered.
+    dates = (snapshot_dates if snapshot_dates is not None else snapshots).groupBy(GROUP).agg(
+        F.array_sort(F.collect_set("snapshot_date")).alias("_dates")
     )
-    return folded.select(*grp, F.explode(F.expr(_FOLD)).alias("d")).select(*grp, "d.snapshot_date", "d.tomb_start")
+    probed = per_key.join(F.broadcast(dates), GROUP).select(*grp, F.expr(_PROBES).alias("_probes"))
+    out = probed.select(*grp, F.explode(F.expr(_FOLD)).alias("d")).select(*grp, "d.snapshot_date", "d.tomb_start")
+    return out.drop(GROUP) if added else out
 
 
 # ---------------------------------------------------------------------------------------------
@@ -170,10 +182,14 @@ def versions(
             )
         )
     # One event per key and start: feed over deletion, later batch over earlier, then attributes.
+    # Done inside the key's window (one shuffle for the whole build): the first row of each start.
+    by_priority = Window.partitionBy(*grp).orderBy(
+        "start", F.col("_is_feed").desc(), F.col("batch_date").desc_nulls_last(), F.col("_a").desc()
+    )
     picked = (
-        allev.groupBy(*grp, "start")
-        .agg(F.max(F.struct("_is_feed", "batch_date", "_a", "_flag")).alias("_e"))
-        .select(*grp, "start", F.col("_e._a").alias("_a"), F.col("_e._flag").alias("_flag"))
+        allev.select("*", F.lag("start").over(by_priority).alias("_prev_start"))
+        .where(F.col("_prev_start").isNull() | (F.col("_prev_start") != F.col("start")))
+        .select(*grp, "start", "_a", "_flag")
     )
     w = Window.partitionBy(*grp).orderBy("start")
     tracked_now = F.struct(*[F.col("_a")[a].alias(a) for a in tracked])

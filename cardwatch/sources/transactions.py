@@ -70,9 +70,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = transaction_file_lines(lines)
     parts = F.split(F.col("line"), ";", -1)
     fields = {name: strip_ws(F.get(parts, i)) for i, name in enumerate(LINE_FIELDS)}
-    t = F.regexp_extract(fields["trans_date"], TIME_PATTERN, 0)
-    groups = [F.regexp_extract(fields["trans_date"], TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    trans_date = F.when(t != "", F.try_make_timestamp_ntz(*groups))
+    ts = fields["trans_date"]
+    pieces = [F.substring(ts, pos, length).try_cast("int") for pos, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    trans_date = F.when(ts.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(*pieces))
     amt_text = fields["amt"]
     amt = F.when(amt_text != "", F.translate(amt_text, ",", ".").try_cast("decimal(7,2)"))
 
