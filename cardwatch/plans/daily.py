@@ -20,7 +20,6 @@ from cardwatch.functions import file_date_of, file_name_of
 from cardwatch.operators import fraud
 from cardwatch.operators import history as hist
 from cardwatch.operators.temporal import owner_intervals
-from cardwatch.plans.model import terminal_events
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_folder
 from cardwatch.sources import sheets, transactions
@@ -65,6 +64,10 @@ def _load_transactions(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
     lines = lines.where(file_name_of(F.col("file_path")).rlike(FILE_PATTERNS["transactions"]))
     lines = lines.where(file_date_of(file_name_of(F.col("file_path"))) <= dl)
     lines = _not_consumed(lines, file_name_of(F.col("file_path")), consumed)
+    line_files = _names(lines.select(file_name_of(F.col("file_path")).alias("file_name")))
+    names = _names(delivered) + line_files
+    if not names:
+        return []
     parsed = transactions.parse_lines(lines).withColumn("file_name", file_name_of(F.col("file_path")))
     bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", "file_name")
     good = parsed.where(F.col("reason").isNull()).withColumn("file_date", file_date_of(F.col("file_name")))
@@ -81,8 +84,9 @@ def _load_transactions(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
         first = first.join(seen, "trans_id", "left_anti")
     new_rows = first.select(*cols).withColumn("trans_day", F.to_date("trans_date"))
     wh.append(FACT, new_rows, "trans_day")
-    wh.append(QUARANTINE, bad, None)
-    return _names(delivered) + [n for n in _names(lines.select(file_name_of(F.col("file_path")).alias("file_name")))]
+    if line_files or not wh.has(QUARANTINE):
+        wh.append(QUARANTINE, bad, None)
+    return names
 
 
 def _load_terminals(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
@@ -146,20 +150,23 @@ def _load_dimensions(wh: Warehouse, inputs: Inputs, d: date) -> None:
         if since:
             feed = feed.where(F.col("batch_date") > F.lit(since).cast("date"))
             snaps = snaps.where(F.col("snapshot_date") > F.lit(since).cast("date"))
+        loaded[table] = d.isoformat()
+        count, top = feed.agg(F.count(F.lit(1)), F.max("update_dt")).collect()[0]
+        has_snaps = snaps.limit(1).count() > 0
+        if count == 0 and not has_snaps and wh.has(hist_name):
+            continue
         new_events = stage_feed(feed, dim)
         events_name, snaps_name = f"{table}_events", f"{table}_snapshots"
         archive = wh.read(events_name, wh.pending)
         history = wh.read(hist_name, wh.pending)
-        wh.append(events_name, new_events, "batch_date")
-        wh.append(snaps_name, snaps, "snapshot_date")
+        if count:
+            wh.append(events_name, new_events, "batch_date")
+        if has_snaps or not wh.has(snaps_name):
+            wh.append(snaps_name, snaps, "snapshot_date")
         all_snaps = wh.read(snaps_name, wh.pending)
-        merged = hist.merge_batches(
-            history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes
-        )
+        merged = hist.merge_batches(history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes)
         wh.replace(hist_name, merged)
-        top = feed.agg(F.max("update_dt")).collect()[0][0]
         _advance(wh, table, top)
-        loaded[table] = d.isoformat()
 
 
 def _seed(wh: Warehouse, inputs: Inputs) -> None:

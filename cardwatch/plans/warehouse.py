@@ -73,7 +73,8 @@ class Warehouse:
         return f"{self.root}/{table}/{VERSION_COL}={self.run_id}-{uuid.uuid4().hex[:6]}"
 
     def has(self, table: str) -> bool:
-        return table in self.state()["tables"]
+        """Whether ``table`` exists in the run's working state (or the published one outside a run)."""
+        return table in (self.pending or self.state())["tables"]
 
     def read(self, table: str, state: dict | None = None) -> DataFrame | None:
         st = (state or self.state())["tables"].get(table)
@@ -100,9 +101,6 @@ class Warehouse:
         else:
             writer_df.write.mode("errorifexists").parquet(path)
 
-    def _schema_with(self, df: DataFrame, partition_col: str | None) -> str:
-        return df.schema.json()
-
     def replace(self, table: str, df: DataFrame) -> None:
         """Stages a new full version of ``table``."""
         path = self._new_dir(table)
