@@ -45,6 +45,17 @@ def _group_cols(df: DataFrame, key: str) -> list[str]:
 # ---------------------------------------------------------------------------------------------
 
 
+def _snapshot_dates(snapshots: DataFrame) -> Column:
+    """Each dimension's sorted snapshot dates, looked up by its group value.
+
+    One scalar subquery builds a small map (one entry per dimension, one date per snapshot day),
+    so no join is needed to hand the dates to every key.
+    """
+    per_group = snapshots.groupBy(GROUP).agg(F.array_sort(F.collect_set("snapshot_date")).alias("_d"))
+    lookup = per_group.select(F.map_from_entries(F.collect_list(F.struct(GROUP, "_d")))).scalar()
+    return F.coalesce(lookup[F.col(GROUP)], F.array().cast("array<date>"))
+
+
 def absences(
     events: DataFrame, snapshots: DataFrame, key: str, inclusive: bool = True, snapshot_dates: DataFrame | None = None
 ) -> DataFrame:
@@ -64,12 +75,8 @@ def absences(
     grp = [GROUP, key]
     first = events.groupBy(*grp).agg(F.min("batch_date").alias("_first"))
     present = snapshots.groupBy(*grp).agg(F.collect_set("snapshot_date").alias("_present"))
-    # One row per dimension: its sorted snapshot dates (one element per calendar day at most), so
-    # the broadcast is bounded by the number of days covered.
-    dates = (snapshot_dates if snapshot_dates is not None else snapshots).groupBy(GROUP).agg(
-        F.array_sort(F.collect_set("snapshot_date")).alias("_dates")
-    )
-    cand = first.join(present, grp, "left").join(F.broadcast(dates), GROUP)
+    dates = _snapshot_dates(snapshot_dates if snapshot_dates is not None else snapshots)
+    cand = first.join(present, grp, "left").withColumn("_dates", dates)
     after = (lambda d: d >= F.col("_first")) if inclusive else (lambda d: d > F.col("_first"))
     missing = F.array_except(F.filter("_dates", after), F.coalesce("_present", F.array().cast("array<date>")))
     out = cand.select(*grp, F.explode(missing).alias("snapshot_date"))
@@ -130,12 +137,8 @@ def deletions(events: DataFrame, snapshots: DataFrame, key: str, snapshot_dates:
         .agg(F.collect_list("_b").alias("_batches"), F.collect_set("_p").alias("_present"))
         .where(F.size("_batches") > 0)
     )
-    # One row per dimension: its sorted snapshot dates (one element per calendar day at most), so
-    # the broadcast is bounded by the number of days covered.
-    dates = (snapshot_dates if snapshot_dates is not None else snapshots).groupBy(GROUP).agg(
-        F.array_sort(F.collect_set("snapshot_date")).alias("_dates")
-    )
-    probed = per_key.join(F.broadcast(dates), GROUP).select(*grp, F.expr(_PROBES).alias("_probes"))
+    dates = _snapshot_dates(snapshot_dates if snapshot_dates is not None else snapshots)
+    probed = per_key.withColumn("_dates", dates).select(*grp, F.expr(_PROBES).alias("_probes"))
     out = probed.select(*grp, F.explode(F.expr(_FOLD)).alias("d")).select(*grp, "d.snapshot_date", "d.tomb_start")
     return out.drop(GROUP) if added else out
 
