@@ -11,6 +11,7 @@ leaves the previous state, and running D again changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,34 +140,34 @@ def _advance(wh: Warehouse, table: str, value: datetime | None) -> None:
     marks[table] = max(old, new) if old else new
 
 
-def _load_dimensions(wh: Warehouse, inputs: Inputs, d: date) -> None:
-    meta = wh.meta()
-    loaded = meta.setdefault("loaded_through", {})
+def _load_dimension(wh: Warehouse, inputs: Inputs, d: date, table: str) -> None:
+    """Appends one dimension's new extract rows and snapshots and merges them into its history."""
+    hist_name, dim = DIMENSION_TABLES[table]
+    loaded = wh.meta()["loaded_through"]
     dl = F.lit(d).cast("date")
-    for table, (hist_name, dim) in DIMENSION_TABLES.items():
-        since = loaded.get(table)
-        feed = getattr(inputs, table).where(F.col("batch_date") <= dl)
-        snaps = stage_snapshots(inputs.source_keys, dim).where(F.col("snapshot_date") <= dl)
-        if since:
-            feed = feed.where(F.col("batch_date") > F.lit(since).cast("date"))
-            snaps = snaps.where(F.col("snapshot_date") > F.lit(since).cast("date"))
-        loaded[table] = d.isoformat()
-        count, top = feed.agg(F.count(F.lit(1)), F.max("update_dt")).collect()[0]
-        has_snaps = snaps.limit(1).count() > 0
-        if count == 0 and not has_snaps and wh.has(hist_name):
-            continue
-        new_events = stage_feed(feed, dim)
-        events_name, snaps_name = f"{table}_events", f"{table}_snapshots"
-        archive = wh.read(events_name, wh.pending)
-        history = wh.read(hist_name, wh.pending)
-        if count:
-            wh.append(events_name, new_events, "batch_date")
-        if has_snaps or not wh.has(snaps_name):
-            wh.append(snaps_name, snaps, "snapshot_date")
-        all_snaps = wh.read(snaps_name, wh.pending)
-        merged = hist.merge_batches(history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes)
-        wh.replace(hist_name, merged)
-        _advance(wh, table, top)
+    since = loaded.get(table)
+    feed = getattr(inputs, table).where(F.col("batch_date") <= dl)
+    snaps = stage_snapshots(inputs.source_keys, dim).where(F.col("snapshot_date") <= dl)
+    if since:
+        feed = feed.where(F.col("batch_date") > F.lit(since).cast("date"))
+        snaps = snaps.where(F.col("snapshot_date") > F.lit(since).cast("date"))
+    loaded[table] = d.isoformat()
+    count, top = feed.agg(F.count(F.lit(1)), F.max("update_dt")).collect()[0]
+    has_snaps = snaps.limit(1).count() > 0
+    if count == 0 and not has_snaps and wh.has(hist_name):
+        return
+    new_events = stage_feed(feed, dim)
+    events_name, snaps_name = f"{table}_events", f"{table}_snapshots"
+    archive = wh.read(events_name, wh.pending)
+    history = wh.read(hist_name, wh.pending)
+    if count:
+        wh.append(events_name, new_events, "batch_date")
+    if has_snaps or not wh.has(snaps_name):
+        wh.append(snaps_name, snaps, "snapshot_date")
+    all_snaps = wh.read(snaps_name, wh.pending)
+    merged = hist.merge_batches(history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes)
+    wh.replace(hist_name, merged)
+    _advance(wh, table, top)
 
 
 def _seed(wh: Warehouse, inputs: Inputs) -> None:
@@ -196,10 +197,14 @@ def run_day(spark: SparkSession, wh: Warehouse, inputs: Inputs, d: date) -> Data
     """Loads business day ``d`` into the warehouse and publishes it; returns the day's report."""
     wh.begin()
     _seed(wh, inputs)
-    names = _load_transactions(wh, inputs, d)
-    names += _load_terminals(wh, inputs, d)
-    names += _load_blacklist(wh, inputs, d)
-    _load_dimensions(wh, inputs, d)
+    wh.meta().setdefault("loaded_through", {})
+    # The loads touch different tables, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3 + len(DIMENSION_TABLES)) as pool:
+        file_loads = [pool.submit(f, wh, inputs, d) for f in (_load_transactions, _load_terminals, _load_blacklist)]
+        dim_loads = [pool.submit(_load_dimension, wh, inputs, d, t) for t in DIMENSION_TABLES]
+        names = [n for f in file_loads for n in f.result()]
+        for f in dim_loads:
+            f.result()
     txn_days = [n for n in names if n.startswith("transactions_")]
     if txn_days:
         last = max(datetime.strptime(n[len("transactions_"):][:8], "%d%m%Y") for n in txn_days)
