@@ -94,3 +94,18 @@ def test_watermarks_advance(spark, sf_small, warehouse):
     assert marks["terminal_sheet"] == datetime(2024, 3, 30)
     assert marks["txn_file_lines"] == datetime(2024, 3, 30)
     assert marks["account_feed"] > datetime(1900, 1, 1)
+
+
+def test_write_report_replaces_only_chosen_dates(spark, sf_small):
+    from cardwatch.plans import reports
+
+    before = Counter(tuple(r) for r in reports.fraud_report_backfill(spark, sf_small).collect())
+    after = Counter(tuple(r) for r in reports.write_report(spark, sf_small).collect())
+    lo, hi = reports.DEFAULT_RANGE
+    fresh = Counter(
+        tuple(r) for r in reports.fraud_report_one_rule_day(spark, sf_small, 1, (lo, hi), reports.DEFAULT_REWRITE_DT).collect()
+    )
+    inside = lambda row: lo <= row[0].date() <= hi
+    assert Counter({k: v for k, v in after.items() if not inside(k)}) == Counter({k: v for k, v in before.items() if not inside(k)})
+    assert all(k[5] == reports.DEFAULT_REWRITE_DT for k in after if inside(k))
+    assert sum(v for k, v in after.items() if inside(k) and k[4] == "1") == sum(fresh.values())
