@@ -43,7 +43,8 @@ def filter_day_lookback(
     The day's bounds are scalar subqueries, so the plan stays one distributed query; an empty day
     has NULL bounds and gives no rows.
     """
-    txns = FeedModel(spark, folder).transactions
+    start = datetime.combine(day, datetime.min.time())
+    txns = FeedModel(spark, folder).transactions_between(start - lookback, start + timedelta(days=1))
     on_day = txns.where(F.to_date("trans_date") == F.lit(day).cast("date"))
     first = on_day.select(F.min("trans_date")).scalar()
     last = on_day.select(F.max("trans_date")).scalar()

@@ -14,11 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions import ntz
 from cardwatch.operators import history as hist
 from cardwatch.operators.temporal import owner_intervals
 from cardwatch.sources.feeds import ACCOUNTS, CARDS, CLIENTS, Dimension, stage_feed, stage_snapshots
 from cardwatch.sources.sheets import TERMINAL_ATTRIBUTES, earliest_entry, stage_terminals, stored_blacklist
-from cardwatch.sources.transactions import unique_transactions
+from cardwatch.sources.transactions import unique_transactions, unique_transactions_between
 from cardwatch.tables import Inputs
 
 
@@ -73,6 +74,11 @@ class FeedModel:
     def transactions(self) -> DataFrame:
         return unique_transactions(self.inputs.card_transactions)
 
+    def transactions_between(self, lo, hi) -> DataFrame:
+        """Deduplicated transactions with ``lo <= trans_date < hi`` (datetimes), reading whole rows
+        only inside that window."""
+        return unique_transactions_between(self.inputs.card_transactions, ntz(lo), ntz(hi))
+
     @cached_property
     def clients(self) -> DataFrame:
         return dimension_history(self.inputs, CLIENTS, self.upto)

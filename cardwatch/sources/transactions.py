@@ -151,3 +151,38 @@ def unique_transactions(facts: DataFrame) -> DataFrame:
         .agg(F.min_by(row, F.struct("file_date", "file_name")).alias("r"))
         .select("trans_id", "r.*")
     )
+
+
+def unique_transactions_between(facts: DataFrame, lo: F.Column, hi: F.Column) -> DataFrame:
+    """:func:`unique_transactions` restricted to ids whose chosen row has ``lo <= trans_date < hi``.
+
+    Only rows inside the window travel whole; for every other row just ``trans_id`` and
+    ``file_name`` are read, and only those of ids seen inside the window are kept (a semi-join the
+    planner can broadcast). A copy outside the window that comes from an earlier file still wins,
+    so the result is exactly the window's part of the full deduplication.
+    """
+    inside_cond = (F.col("trans_date") >= lo) & (F.col("trans_date") < hi)
+    inside = facts.where(inside_cond)
+    ids = inside.select("trans_id")
+    outside = (
+        facts.where(~inside_cond | F.col("trans_date").isNull())
+        .select("trans_id", "file_name")
+        .join(ids, "trans_id", "left_semi")
+    )
+    cols = [c for c in FACT_COLUMNS[1:]]
+    payload = F.struct(*cols, "file_name", F.lit(True).alias("_inside"))
+    rows = inside.select("trans_id", "file_name", payload.alias("_r")).unionByName(
+        outside.select(
+            "trans_id",
+            "file_name",
+            F.struct(
+                *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in cols],
+                F.col("file_name"),
+                F.lit(False).alias("_inside"),
+            ).alias("_r"),
+        )
+    )
+    first = rows.groupBy("trans_id").agg(
+        F.min_by("_r", F.struct(file_date_of(F.col("file_name")), F.col("file_name"))).alias("r")
+    )
+    return first.where(F.col("r._inside")).select("trans_id", *[F.col(f"r.{c}").alias(c) for c in cols], F.col("r.file_name"))

@@ -71,3 +71,16 @@ def test_rules_match_simulation(spark, request, which):
     got = Counter(tuple(r) for r in reports.fraud_report_backfill(spark, folder).collect())
     assert got == want
     assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_day_reports_add_up_to_backfill(spark, request, which):
+    from datetime import date, datetime, timedelta
+
+    folder = request.getfixturevalue(which)
+    stamp = reports.DEFAULT_REPORT_DT
+    full = Counter(tuple(r) for r in reports.fraud_report_backfill(spark, folder, stamp).collect())
+    for day in (date(2024, 3, 2), date(2024, 3, 15), date(2024, 3, 29)):
+        got = Counter(tuple(r) for r in reports.fraud_report(spark, folder, day, stamp).collect())
+        want = Counter({k: v for k, v in full.items() if k[0].date() == day})
+        assert got == want
