@@ -244,7 +244,7 @@ def approx_heavy_cards(spark: SparkSession, folder: str, share: float = HEAVY_SH
     return counts.where(F.col("n") >= total * F.lit(share)).select("card_num", F.col("n").cast("double").alias("count_estimate"))
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names) stating what some of
+# SQL (DuckDB, input tables registered as views under their names) stating what some of
 # these jobs return; the tests compare the jobs with them.
 
 DAY_BOUNDS_SQL = """

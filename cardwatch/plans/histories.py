@@ -306,7 +306,7 @@ def client_link_components(spark: SparkSession, folder: str) -> DataFrame:
     return linked_components(links, "client_id", "values")
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names) stating what some of
+# SQL (DuckDB, input tables registered as views under their names) stating what some of
 # these jobs return; the tests compare the jobs with them.
 
 TERMINAL_VERSIONS_SQL = """

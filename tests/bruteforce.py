@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, written as direct simulations of the rules.
+"""Plain-Python simulations of the rules, processing rows one key or transaction at a time.
 
 They process rows one key (or one transaction) at a time, in date order, with no Spark; the
 tests compare the Spark jobs with them on small tables.
