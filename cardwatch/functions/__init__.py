@@ -8,6 +8,7 @@ from cardwatch.functions.expressions import (
     clean_text,
     date_start,
     epoch_seconds,
+    equals_all,
     file_date_of,
     file_name_of,
     full_name,
@@ -24,6 +25,7 @@ __all__ = [
     "clean_text",
     "date_start",
     "epoch_seconds",
+    "equals_all",
     "file_date_of",
     "file_name_of",
     "full_name",

@@ -88,3 +88,11 @@ def file_date_of(name: Column) -> Column:
 def changed(new: list[Column], old: list[Column]) -> Column:
     """True when any column differs; NULL against a value is a change, NULL against NULL is not."""
     return ~F.struct(*new).eqNullSafe(F.struct(*old))
+
+
+def equals_all(**pairs) -> Column:
+    """A conjunction of ``column = value`` for every pair (true when no pair is given)."""
+    cond = F.lit(True)
+    for name, value in pairs.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    return cond

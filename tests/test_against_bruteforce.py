@@ -60,7 +60,8 @@ def terminal_history_rows(spark, folder):
 def test_rules_match_simulation(spark, request, which):
     folder = request.getfixturevalue(which)
     m = FeedModel(spark, folder)
-    txns = rows(m.transactions)
+    txns = bf.unique_transactions(rows(spark.read.parquet(f"{folder}/card_transactions.parquet")))
+    assert len(txns) == m.transactions.count()
     cards = bf.index(rows(m.cards), "card_num")
     accounts = bf.index(rows(m.accounts), "account_num")
     clients = bf.index(rows(m.clients), "client_id")
