@@ -28,13 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy handles on the input tables of one folder."""
+    """Lazy handles on the input tables of one folder; each table is opened once per instance."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_TABLES:
-            return read_table(self.spark, self.folder, name)
+            if name not in self._opened:
+                self._opened[name] = read_table(self.spark, self.folder, name)
+            return self._opened[name]
         raise AttributeError(name)
