@@ -38,16 +38,28 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs must not fall back to a machine-local folder on a cluster.
+    Raises when it is unset on a cluster: jobs must not fall back to a machine-local folder there.
+    A local-mode session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        root = _LOCAL_ROOTS.get(id(spark.sparkContext))
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        # A single-machine session: every task runs on this machine, so a local folder is shared.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="cardwatch-checkpoints-")
+        _LOCAL_ROOTS[id(spark.sparkContext)] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
