@@ -6,9 +6,10 @@ so passages that many documents share hardly make candidates. Documents that sha
 whose sizes follow each other closely form a band; it is led by its smallest document, and all that share
 a leader are compared in one tile.
 
-In a tile each set has a bitmap whose bits tell the parity of the shingles hashed to them. The bits in
-which two bitmaps differ bound their overlap from above; only pairs that may reach the threshold, and
-that other links don't connect yet, have their sorted arrays intersected. Links come out as a forest.
+At first only bitmaps meet in a tile. A set's bitmap has two to four bits for each shingle, and each bit
+tells the parity of the shingles hashed to it, so the bits in which two bitmaps differ bound the overlap of
+the sets from above. The sets that may have a partner meet again as sorted arrays, which are intersected
+for pairs that other links don't connect yet. Links come out as a forest.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cardwatch.llm.counts import summed_counts
+from cardwatch.llm.counts import may_be_member, member_bits, summed_counts
 from cardwatch.llm.words import SPACED, find_words, flat_texts, mix, shingles, text_slices
 from cardwatch.operators.graph import connected_components
 from cardwatch.session import materialize
@@ -44,23 +45,26 @@ def _set_id(own: np.ndarray) -> int:
 
 
 def _measured(docs: DataFrame, k: int) -> DataFrame:
-    """``doc_id, set_id, size`` of each document, and a row for each task with its hashed shingle counts."""
+    """``doc_id, row_key, set_id, size, bitmap`` of each document, and a row for each task with its hashed shingle counts."""
 
     id_type = docs.schema["doc_id"].dataType
-    empty = [pa.nulls(1, kind) for kind in (to_arrow_type(id_type), pa.int64(), pa.int64(), pa.int64())]
+    empty = [pa.nulls(1, kind) for kind in (to_arrow_type(id_type), pa.int64(), pa.int64(), pa.int64(), pa.binary())]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
-        names = ["doc_id", "row_key", "set_id", "size", "counts"]
+        names = ["doc_id", "row_key", "set_id", "size", "bitmap", "counts"]
         for batch in text_slices(batches):
             sets = _sets(batch.column("text"), k)
             if len(every := np.concatenate(sets)):
                 counts += np.bincount((every >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-            numbers = (pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "row_key"]).columns, *numbers, pa.nulls(len(sets), pa.binary())], names)
+            columns = [
+                batch.column("doc_id"), batch.column("row_key"), pa.array([_set_id(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s).tobytes() for s in sets]), pa.nulls(len(sets), pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
         yield pa.RecordBatch.from_arrays([*empty, pa.array([counts.tobytes()], pa.binary())], names)
 
-    return docs.mapInArrow(measure, f"doc_id {id_type.simpleString()}, row_key long, set_id long, size long, counts binary")
+    return docs.mapInArrow(measure, f"doc_id {id_type.simpleString()}, row_key long, set_id long, size long, bitmap binary, counts binary")
 
 
 def _first_shingles(docs: DataFrame, k: int, percent: int, counts: Broadcast) -> DataFrame:
@@ -111,34 +115,56 @@ def _led(rows: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(lead, "set_id long, size long, leader long")
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row per set; each bit is the parity of the number of shingles that hash to it."""
-    bits = max(64, 1 << (2 * max(map(len, sets), default=1)).bit_length())
-    rows = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, own in zip(rows, sets):
-        row[:] = np.packbits((np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
-    return rows.view(np.uint64)
+def bitmap(own: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles that hash to each bit; two to four bits a shingle, 64 at least."""
+    bits = max(64, 1 << (2 * len(own) - 1).bit_length()) if len(own) else 64
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, in ascending order of size, the later ones that may be as similar as ``percent``."""
+    words = np.array([len(x) for x in bitmaps])
+    begins = {w: int(np.searchsorted(words, w)) for w in np.unique(words).tolist()}
+    whole = {w: np.stack(bitmaps[a : int(np.searchsorted(words, w, side="right"))]) for w, a in begins.items()}
+    half = {w: rows[:, : w // 2] ^ rows[:, w // 2 :] for w, rows in whole.items() if w > 1}  # the same, with half the bits
+    for i, size in enumerate(sizes):
+        end = int(np.searchsorted(sizes, 100 * size // percent, side="right"))
+        w = int(words[i])
+        own, found = bitmaps[i], []
+        for rows, begin in ((whole[w], begins[w]), (half.get(2 * w), begins.get(2 * w))):
+            if rows is not None and max(begin, i + 1) < end:
+                first = max(begin, i + 1)
+                differ = np.bitwise_count(rows[first - begin : end - begin] ^ own).sum(1, dtype=np.int64)
+                total = sizes[first : first + len(differ)] + size
+                found.append(first + np.flatnonzero((100 + percent) * ((total - differ) // 2) >= percent * total))
+        yield i, np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def screened(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int, side: np.ndarray) -> np.ndarray:
+    """Which sets may have a partner; with two sides, one on the other side."""
+    order = np.argsort(sizes, kind="stable")
+    side, kept = side[order], np.zeros(len(sizes), bool)
+    one_side = (side == side[0]).all()
+    for i, others in may_link(sizes[order], [bitmaps[j] for j in order], percent):
+        others = others if one_side else others[side[others] != side[i]]
+        kept[order[others]] = True
+        kept[order[i]] |= len(others) > 0
+    return kept
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs that link sets into the components of all links, without those that close a circle.
 
-    With ``side`` only sets of different sides are compared.
+    With two sides, only sets of different sides are compared.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    sizes, bitmaps = sizes[order], _bitmaps([sets[i] for i in order])
     side = np.zeros(len(sets), int) if side is None else side[order]
     one_side = (side == side[:1]).all()
-    label = np.arange(len(sets))
-    links = []
-    for i in range(len(sets)):
-        end = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
-        others = np.arange(i + 1, end)
-        others = others[(label[others] != label[i]) & (one_side | (side[others] != side[i]))]
-        differ = np.bitwise_count(bitmaps[others] ^ bitmaps[i]).sum(1, dtype=np.int64)
-        overlap = (sizes[others] + sizes[i] - differ) // 2
-        for j in others[(100 + percent) * overlap >= percent * (sizes[others] + sizes[i])]:
+    label, links = np.arange(len(sets)), []
+    for i, others in may_link(sizes[order], [bitmap(sets[j]) for j in order], percent):
+        for j in others[(label[others] != label[i]) & (one_side | (side[others] != side[i]))]:
             if label[i] == label[j]:
                 continue
             a, b = sets[order[i]], sets[order[j]]
@@ -151,7 +177,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
 
 
 def _tiles(led: DataFrame) -> DataFrame:
-    """``set_id, tile`` with a tile for each pair of blocks of a leader's sets."""
+    """``set_id, tile, side`` with a tile for each pair of blocks of a leader's sets."""
     members = led.groupBy("leader", "set_id").agg(F.max("size").alias("size"))
     blocks = members.groupBy("leader").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"), F.count("*").alias("n")
@@ -159,7 +185,7 @@ def _tiles(led: DataFrame) -> DataFrame:
     placed = members.join(blocks.where("n > 1"), "leader").withColumn("side", F.expr("pmod(xxhash64(set_id), blocks)"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tile = F.struct("leader", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
-    return paired.select("set_id", F.struct(tile.alias("tile"), F.col("side").cast("int").alias("side")).alias("place"))
+    return paired.select("set_id", tile.alias("tile"), F.col("side").cast("int").alias("side"))
 
 
 def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -172,28 +198,41 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     nothing. Each row of ``docs`` gives a row; rows with equal text are copies, whatever their ids, and a
     null ``doc_id`` names a component only if all its ids are null. ``row_key`` is a hash of id and text.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     measured = materialize(spark, _measured(texts, k), "shingle-sets")
     counts = spark.sparkContext.broadcast(summed_counts(measured.where("counts is not null").select("counts"), 1 << COUNT_BITS))
-    rows = measured.where("counts is null").select("doc_id", "row_key", "set_id", "size")
+    rows = measured.where("counts is null").drop("counts")
 
     postings = _first_shingles(texts, k, percent, counts).repartition("shingle").sortWithinPartitions("shingle", "size", "set_id")
     led = materialize(spark, _led(postings, percent).distinct(), "bands")
-    tiles = materialize(spark, _tiles(led).groupBy("set_id").agg(F.collect_list("place").alias("places")), "tiles")
 
-    # One document stands for all with its set, and its text is read again.
-    chosen = rows.join(tiles, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    wanted = materialize(spark, chosen.join(tiles, "set_id"), "wanted")
-    found = texts.select("text", "row_key").join(wanted, "row_key")
+    # One document stands for all with its set.
+    chosen = rows.groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    chosen = materialize(spark, rows.join(chosen, ["set_id", "row_key"]).dropDuplicates(["set_id"]), "distinct-sets")
+
+    def screen(table: pa.Table) -> pa.Table:
+        bitmaps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("bitmap")]
+        kept = screened(table.column("size").to_numpy(), bitmaps, percent, table.column("side").to_numpy())
+        return table.select(["set_id", "tile", "side"]).filter(pa.array(kept))
+
+    signed = _tiles(led).join(chosen.select("set_id", "size", "bitmap"), "set_id").select("set_id", "tile", "side", "size", "bitmap")
+    places = signed.groupBy("tile").applyInArrow(screen, signed.select("set_id", "tile", "side").schema)
+    tiles = places.groupBy("set_id").agg(F.collect_list(F.struct("tile", "side")).alias("places"))
+
+    # The texts of sets that may have a partner are read again; a bit table keeps most others out of the join.
+    wanted = materialize(spark, tiles.join(chosen.select("set_id", "row_key"), "set_id"), "wanted")
+    bits = spark.sparkContext.broadcast(member_bits(wanted.select("row_key")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            batch = batch.filter(pa.array(may_be_member(batch.column("row_key").to_numpy(), bits.value)))
             sets = pa.array([s.tobytes() for s in _sets(batch.column("text"), k)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("places"), sets], ["set_id", "places", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), sets], ["row_key", "shingles"])
 
-    place = "struct<tile: struct<leader: long, a: long, b: long>, side: int>"
-    sets = found.select("text", "set_id", "places").mapInArrow(hashed, f"set_id long, places array<{place}>, shingles binary")
+    sets = texts.select("row_key", "text").mapInArrow(hashed, "row_key long, shingles binary").join(wanted, "row_key")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
@@ -206,7 +245,7 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     links = materialize(spark, placed.groupBy("tile").applyInArrow(compare, "a long, b long"), "links")
 
     found = connected_components(links)
-    grouped = rows.join(found, rows["set_id"] == found["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
+    grouped = rows.drop("bitmap").join(found, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
     names = grouped.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     named = grouped.join(names, "group", "left")
     component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
