@@ -313,70 +313,10 @@ def state_before(
 
 
 # ---------------------------------------------------------------------------------------------
-# Incremental merge of one batch
+# Incremental merge of new batches
 # ---------------------------------------------------------------------------------------------
 
 
-def merge_batch(
-    history: DataFrame,
-    archive: DataFrame,
-    batch: DataFrame,
-    snapshot: DataFrame | None,
-    business_date: date,
-    key: str,
-    attributes: list[str] | tuple[str, ...],
-    tracked: list[str] | tuple[str, ...] | None = None,
-) -> DataFrame:
-    """Applies one business day's events and key snapshot to the history of all earlier days.
-
-    ``history`` is the history over data before ``business_date``; ``archive`` the events of
-    earlier batches (the staged extract rows the warehouse keeps); ``batch`` the events of this
-    batch. Only touched keys (in the batch, or deleted by this snapshot) are rebuilt, from their
-    archived events and earlier deletions plus the new ones; every other version passes through
-    unchanged. The result equals :func:`build_history` over all data up to ``business_date``, and
-    replaying the same batch changes nothing.
-    """
-    attrs = list(attributes)
-    bdate = F.lit(business_date).cast("date")
-    batch = batch.where(F.col("batch_date") == bdate)
-    archive = archive.where(F.col("batch_date") < bdate)
-    prior_tombs = history.where(F.col("deleted_flg") == "Y").select(key, F.col("effective_from").alias("tomb_start"))
-    new_dels = None
-    if snapshot is not None:
-        snap_keys = snapshot.where(F.col("snapshot_date") == bdate).select(key).distinct()
-        candidates = (
-            history.select(key).union(batch.select(key)).distinct().join(snap_keys, key, "left_anti")
-        )
-        latest = (
-            archive.join(candidates, key, "left_semi").unionByName(batch.join(candidates, key, "left_semi"))
-            .groupBy(key).agg(F.max("start").alias("latest"))
-        )
-        last_tomb = prior_tombs.join(candidates, key, "left_semi").groupBy(key).agg(F.max("tomb_start").alias("last"))
-        live = latest.join(last_tomb, key, "left").where(
-            F.col("last").isNull() | (F.col("latest") >= F.col("last"))
-        )
-        new_dels = live.select(
-            key,
-            bdate.alias("snapshot_date"),
-            F.greatest(bdate.cast("timestamp_ntz"), F.col("latest") + F.expr("INTERVAL 1 SECOND")).alias("tomb_start"),
-        )
-    touched = batch.select(key)
-    if new_dels is not None:
-        touched = touched.union(new_dels.select(key))
-    touched = touched.distinct()
-    events = archive.join(touched, key, "left_semi").select(key, "start", "batch_date", *attrs).unionByName(
-        batch.select(key, "start", "batch_date", *attrs)
-    )
-    dels = prior_tombs.join(touched, key, "left_semi").select(
-        key, F.lit(None).cast("date").alias("snapshot_date"), "tomb_start"
-    )
-    if new_dels is not None:
-        dels = dels.unionByName(new_dels)
-    rebuilt = versions(events, key, attrs, dels, tracked)
-    unchanged = history.join(touched, key, "left_anti")
-    return unchanged.select(*rebuilt.columns).unionByName(rebuilt)
-
-
 def merge_batches(
     history: DataFrame | None,
     archive: DataFrame | None,

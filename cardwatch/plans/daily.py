@@ -151,7 +151,7 @@ def _load_dimension(wh: Warehouse, inputs: Inputs, d: date, table: str) -> None:
     if since:
         feed = feed.where(F.col("batch_date") > F.lit(since).cast("date"))
         snaps = snaps.where(F.col("snapshot_date") > F.lit(since).cast("date"))
-    loaded[table] = d.isoformat()
+    loaded[table] = max(since or "", d.isoformat())
     count, top = feed.agg(F.count(F.lit(1)), F.max("update_dt")).collect()[0]
     has_snaps = snaps.limit(1).count() > 0
     if count == 0 and not has_snaps and wh.has(hist_name):
@@ -194,8 +194,14 @@ def day_report(wh: Warehouse, d: date, state: dict | None = None) -> DataFrame:
 
 
 def run_day(spark: SparkSession, wh: Warehouse, inputs: Inputs, d: date) -> DataFrame:
-    """Loads business day ``d`` into the warehouse and publishes it; returns the day's report."""
+    """Loads business day ``d`` into the warehouse and publishes it; returns the day's report.
+
+    A day that has been published already stays as it is: its report rests on what had arrived by then.
+    Late data reaches it through :func:`cardwatch.plans.reports.fraud_late_rescan`.
+    """
     wh.begin()
+    if d.isoformat() in wh.pending["tables"].get(REPORT, {}).get("days", {}):
+        return read_report(wh, [d])
     _seed(wh, inputs)
     wh.meta().setdefault("loaded_through", {})
     # The loads touch different tables, so they run as concurrent Spark jobs.

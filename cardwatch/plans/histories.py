@@ -130,14 +130,14 @@ def scd2_merge_one_batch(spark: SparkSession, folder: str, business_date: date =
     """One day's account extract and snapshot merged into the history of all earlier days."""
     inputs = Inputs(spark, folder)
     prior = dimension_history(inputs, ACCOUNTS, business_date, before=True)
-    all_events = dimension_events(inputs, ACCOUNTS)
-    snaps = dimension_snapshots(inputs, ACCOUNTS)
-    return hist.merge_batch(
+    events, snaps = dimension_events(inputs, ACCOUNTS), dimension_snapshots(inputs, ACCOUNTS)
+    day = F.lit(business_date).cast("date")
+    return hist.merge_batches(
         prior,
-        archive=all_events,
-        batch=all_events,
-        snapshot=snaps,
-        business_date=business_date,
+        archive=events.where(F.col("batch_date") < day),
+        new_events=events.where(F.col("batch_date") == day),
+        snapshots=snaps.where(F.col("snapshot_date") <= day),
+        new_snapshots=snaps.where(F.col("snapshot_date") == day),
         key=ACCOUNTS.key,
         attributes=ACCOUNTS.attributes,
     )

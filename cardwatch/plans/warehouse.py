@@ -92,14 +92,15 @@ class Warehouse:
         return df.select(*[c for c in schema.fieldNames()])
 
     def _write(self, df: DataFrame, path: str, partition_col: str | None, sort_col: str | None = None) -> None:
-        writer_df = df
         if partition_col:
-            writer_df = writer_df.repartition(partition_col)
+            # A day may hold nearly all rows: either way it can go to many tasks.
             if sort_col:
-                writer_df = writer_df.sortWithinPartitions(partition_col, sort_col)
-            writer_df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+                dealt = df.repartitionByRange(partition_col, sort_col).sortWithinPartitions(partition_col, sort_col)
+            else:
+                dealt = df.hint("rebalance", F.col(partition_col))
+            dealt.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         else:
-            writer_df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Stages a new full version of ``table``."""

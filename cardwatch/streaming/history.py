@@ -1,17 +1,14 @@
 """Daily extracts applied to a dimension history as micro-batches.
 
 The source is a folder where each day's extract lands as a Parquet file; each micro-batch merges
-the batch dates it holds, with the key snapshots of those dates, into a history kept in a
-:class:`~cardwatch.plans.warehouse.Warehouse`. The warehouse records the last batch date applied,
-so a retried micro-batch (after a failure or restart) finds its dates applied and changes nothing.
+the rows it holds, whatever their dates, into a history kept in a
+:class:`~cardwatch.plans.warehouse.Warehouse`. The warehouse records the number of the last micro-batch
+applied, so a retried one (after a failure or restart) changes nothing.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.operators import history as hist
 from cardwatch.plans.warehouse import Warehouse
@@ -33,25 +30,25 @@ class HistoryStream:
         wh = Warehouse(self.spark, self.root)
         wh.begin()
         meta = wh.meta()
-        applied = meta.get("applied_through")
-        if applied:
-            feed = feed.where(F.col("batch_date") > F.lit(applied).cast("date"))
-        top = feed.agg(F.max("batch_date")).collect()[0][0]
-        if top is None:
+        if batch_id <= meta.get("applied_batch", -1) or feed.isEmpty():
             return
-        snaps = stage_snapshots(self.source_keys, self.dim).where(F.col("snapshot_date") <= F.lit(top))
-        if applied:
-            snaps = snaps.where(F.col("snapshot_date") > F.lit(applied).cast("date"))
+        # A key is rebuilt from all its events and all snapshots whenever an event of it arrives, so the
+        # order of arrival makes no difference; snapshots not seen before are checked against all keys.
+        stored = wh.read(SNAPSHOTS, wh.pending)
+        snaps = stage_snapshots(self.source_keys, self.dim)
+        if stored is not None:
+            snaps = snaps.join(stored.select("snapshot_date").distinct(), "snapshot_date", "left_anti")
         new_events = stage_feed(feed, self.dim)
         archive = wh.read(EVENTS, wh.pending)
         history = wh.read(HISTORY, wh.pending)
         wh.append(EVENTS, new_events, "batch_date")
-        wh.append(SNAPSHOTS, snaps, "snapshot_date")
+        if stored is None or not snaps.isEmpty():
+            wh.append(SNAPSHOTS, snaps, "snapshot_date")
         merged = hist.merge_batches(
             history, archive, new_events, wh.read(SNAPSHOTS, wh.pending), snaps, self.dim.key, self.dim.attributes
         )
         wh.replace(HISTORY, merged)
-        meta["applied_through"] = top.isoformat() if isinstance(top, date) else str(top)
+        meta["applied_batch"] = batch_id
         wh.publish()
 
     def run(self, source: str, schema, checkpoint: str, files_per_batch: int = 1) -> None:

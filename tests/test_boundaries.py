@@ -181,9 +181,9 @@ def test_history_run_by_run_and_replay(spark):
         archive = new if archive is None else archive.unionByName(new)
         history = spark.createDataFrame(history.collect(), history.schema)
     assert _as_set(history) == EXPECTED
-    replay = hist.merge_batch(
-        history, archive, _events(spark, [r for r in RUNS if r[0] == days[-1]]), _snapshots(spark, days), D(days[-1]),
-        "account_num", ["valid_to", "client"],
+    replay = hist.merge_batches(
+        history, archive, _events(spark, [r for r in RUNS if r[0] == days[-1]]), _snapshots(spark, days),
+        _snapshots(spark, days[-1:]), "account_num", ["valid_to", "client"],
     )
     assert _as_set(replay) == EXPECTED
 
