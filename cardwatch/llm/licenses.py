@@ -23,8 +23,8 @@ from cardwatch.llm.words import ALPHANUMERIC, find_words, flat_texts, rolling_ha
 PHRASE_GRAM, TEXT_GRAM = 2, 5
 #: Diagonals of a license text that are merged lie at most so many words apart.
 DRIFT = 4
-#: Share of a license text's k-grams that must be found.
-MIN_COVERAGE = 0.7
+#: Share of a license text's k-grams that must be found; a changed word leaves five of them out.
+MIN_COVERAGE = 0.6
 
 #: Phrases that name a license by themselves.
 PHRASES = (
