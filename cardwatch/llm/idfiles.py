@@ -169,4 +169,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     bases = totals.select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     rows = files.mapInArrow(documents, "path string, doc_id long, within long, n_tokens long, ids binary")
-    return rows.join(bases, "path").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids")
+    # A row for each file: at most as many as the writer had partitions, so the ids needn't be shuffled.
+    return rows.join(F.broadcast(bases), "path").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids")
