@@ -46,7 +46,7 @@ def in_dates(ts: F.Column, dates: tuple[date, date] | None, lookback_seconds: in
     return (ts >= ntz(lo)) & (ts < ntz(hi))
 
 
-def project_report(hits: DataFrame, event_type: str, report_dt: datetime) -> DataFrame:
+def project_report(hits: DataFrame, event_type: str | F.Column, report_dt: datetime) -> DataFrame:
     """Report rows from hits that carry ``trans_date`` and the client's columns."""
     return hits.select(
         F.col("trans_date").alias("event_dt"),
@@ -70,20 +70,34 @@ def expiry_flags(chained: DataFrame) -> DataFrame:
     ).withColumn("account_expired", F.coalesce(F.col("valid_to").cast("timestamp_ntz") <= F.col("trans_date"), F.lit(False)))
 
 
-def passport_hits(
+def document_hits(
     txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, report_dt: datetime, dates=None
 ) -> DataFrame:
-    """Rule 1. ``blacklist_first`` holds one row per passport with its earliest entry date."""
+    """Rules 1 and 2 from one pass over the transactions and their owners.
+
+    ``blacklist_first`` holds one row per passport with its earliest entry date.
+    """
     s = successful(txns).where(in_dates(F.col("trans_date"), dates))
     chained = expiry_flags(join_owner_chain(s, owners))
     bl = blacklist_first.select(F.col("passport_num").alias("_bp"), F.col("entry_dt").alias("_bl_entry"))
     looked = chained.join(bl, strip_ws(F.col("passport_num")) == F.col("_bp"), "left")
     listed = F.coalesce(F.col("_bl_entry").cast("timestamp_ntz") <= F.col("trans_date"), F.lit(False))
-    return project_report(looked.where(F.col("passport_expired") | listed), "1", report_dt)
+    rules = F.array(
+        F.when(F.col("passport_expired") | listed, F.lit("1")), F.when(F.col("account_expired") | F.col("passport_expired"), F.lit("2"))
+    )
+    hits = looked.withColumn("rule", F.explode(F.array_compact(rules)))
+    return project_report(hits, F.col("rule"), report_dt)
+
+
+def passport_hits(
+    txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, report_dt: datetime, dates=None
+) -> DataFrame:
+    """Rule 1 alone."""
+    return document_hits(txns, owners, blacklist_first, report_dt, dates).where(F.col("event_type") == "1")
 
 
 def account_hits(txns: DataFrame, owners: DataFrame, report_dt: datetime, dates=None) -> DataFrame:
-    """Rule 2."""
+    """Rule 2 alone, which needs no blacklist."""
     s = successful(txns).where(in_dates(F.col("trans_date"), dates))
     chained = expiry_flags(join_owner_chain(s, owners))
     return project_report(chained.where(F.col("account_expired") | F.col("passport_expired")), "2", report_dt)
@@ -180,9 +194,11 @@ def report(
 ) -> DataFrame:
     """The chosen rules' hits on ``dates`` (all dates for ``None``), one row per hit and rule."""
     parts = []
-    if 1 in rules:
+    if 1 in rules and 2 in rules:
+        parts.append(document_hits(txns, owners, blacklist_first, report_dt, dates))
+    elif 1 in rules:
         parts.append(passport_hits(txns, owners, blacklist_first, report_dt, dates))
-    if 2 in rules:
+    elif 2 in rules:
         parts.append(account_hits(txns, owners, report_dt, dates))
     if 3 in rules:
         parts.append(city_hop_hits(txns, terminals, owners, report_dt, dates))

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions import file_date_of, full_name, ntz, strip_ws
+from cardwatch.functions import equals_all, file_date_of, full_name, ntz, strip_ws
 from cardwatch.operators import fraud
 from cardwatch.operators import history as hist
 from cardwatch.operators import sequences as seq
@@ -20,6 +20,8 @@ from cardwatch.sources.transactions import FACT_COLUMNS
 
 DEFAULT_DAY = date(2024, 3, 15)
 DEFAULT_LOOKBACK = timedelta(minutes=20)
+DEFAULT_RISK_TS = datetime(2024, 4, 1)
+DEFAULT_PAIRS = {"oper_type": "WITHDRAW", "oper_result": "REJECT"}
 HEAVY_SHARE = 0.01
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01
@@ -77,6 +79,39 @@ def join_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_equals(spark: SparkSession, folder: str, pairs: dict | None = None) -> DataFrame:
+    """Stored transactions whose columns equal the given values; a NULL equals nothing, no pairs give all rows."""
+    return FeedModel(spark, folder).inputs.card_transactions.where(equals_all(**(DEFAULT_PAIRS if pairs is None else pairs)))
+
+
+def cards_at_risk(spark: SparkSession, folder: str, ts: datetime = DEFAULT_RISK_TS) -> DataFrame:
+    """Live cards on which a successful payment at ``ts`` would be reported for its owner's documents.
+
+    Warns owners or blocks cards before a hit occurs; the flags tell which document is at fault.
+    """
+    m = FeedModel(spark, folder)
+    at = ntz(ts)
+    owners = m.owners.where((F.col("own_from") <= at) & (at <= F.col("own_to")))
+    bl = m.blacklist_first.select(F.col("passport_num").alias("_bp"), "entry_dt")
+    looked = owners.join(bl, strip_ws(F.col("passport_num")) == F.col("_bp"), "left")
+
+    def reached(day: str) -> F.Column:
+        return F.coalesce(F.col(day).cast("timestamp_ntz") <= at, F.lit(False))
+
+    flagged = looked.select(
+        "card_num",
+        "account_num",
+        "client_id",
+        F.col("passport_num").alias("passport"),
+        full_name(F.col("last_name"), F.col("first_name"), F.col("patronymic")).alias("fio"),
+        "phone",
+        reached("passport_valid_to").alias("passport_expired"),
+        reached("entry_dt").alias("blacklisted"),
+        reached("valid_to").alias("account_expired"),
+    )
+    return flagged.where(F.col("passport_expired") | F.col("blacklisted") | F.col("account_expired"))
+
+
 def join_event_time_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with its terminal's version valid at the transaction time."""
     m = FeedModel(spark, folder)
@@ -285,3 +320,5 @@ SELECT card_num, CAST(count(*) AS DOUBLE) AS count_estimate FROM card_transactio
 WHERE card_num IS NOT NULL GROUP BY card_num
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_transactions WHERE card_num IS NOT NULL)
 """
+
+REJECTED_WITHDRAWALS_SQL = "SELECT * FROM card_transactions WHERE oper_type = 'WITHDRAW' AND oper_result = 'REJECT'"

@@ -90,26 +90,25 @@ def _load_transactions(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
     return names
 
 
-def _load_terminals(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
+def load_terminals(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
     consumed = wh.consumed()
     sheet = inputs.terminal_sheet
     name = file_name_of(F.col("file_path"))
     sheet = sheet.where(name.rlike(FILE_PATTERNS["terminals"]) & (file_date_of(name) <= F.lit(d).cast("date")))
     sheet = _not_consumed(sheet, name, consumed)
     names = _names(sheet.select(name.alias("file_name")))
-    if names:
+    if names or not wh.has(TERMINAL_STAGE):
         wh.append(TERMINAL_STAGE, sheets.stage_terminals(sheet), None)
         staged = wh.read(TERMINAL_STAGE, wh.pending)
         events = staged.select(
             "terminal_id", *TERMINAL_ATTRIBUTES, F.col("update_dt").alias("start"), F.to_date("update_dt").alias("batch_date")
         )
         wh.replace(TERMINALS_HISTORY, hist.versions(events, "terminal_id", TERMINAL_ATTRIBUTES))
-        last = max(datetime.strptime(n.split("_")[-1][:8], "%d%m%Y").date() for n in names)
-        _advance(wh, "terminal_sheet", datetime.combine(last, datetime.min.time()))
+        advance(wh, "terminal_sheet", max((datetime.strptime(n.split("_")[-1][:8], "%d%m%Y") for n in names), default=None))
     return names
 
 
-def _load_blacklist(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
+def load_blacklist(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
     consumed = wh.consumed()
     sheet = inputs.blacklist_sheet
     name = file_name_of(F.col("file_path"))
@@ -127,11 +126,13 @@ def _load_blacklist(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
         if stored is not None:
             new = new.join(stored, ["passport_num", "entry_dt"], "left_anti")
         wh.append(BLACKLIST, new, None)
-        _advance(wh, "blacklist_sheet", datetime.combine(max(dates), datetime.min.time()))
+        advance(wh, "blacklist_sheet", datetime.combine(max(dates), datetime.min.time()))
+    elif not wh.has(BLACKLIST):
+        wh.append(BLACKLIST, wh.spark.createDataFrame([], "passport_num string, entry_dt date"), None)
     return names
 
 
-def _advance(wh: Warehouse, table: str, value: datetime | None) -> None:
+def advance(wh: Warehouse, table: str, value: datetime | None) -> None:
     if value is None:
         return
     marks = wh.meta().setdefault("watermarks", {})
@@ -140,37 +141,51 @@ def _advance(wh: Warehouse, table: str, value: datetime | None) -> None:
     marks[table] = max(old, new) if old else new
 
 
+def _grown_days(df: DataFrame, col: str, loaded: dict[str, int]) -> tuple[list[date], list[date]]:
+    """Days with other row counts than ``loaded`` has, and those of them that it knows; brings it up to date."""
+    counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}  # a row for each day
+    grown = sorted(day for day, n in counts.items() if loaded.get(day.isoformat()) != n)
+    known = [day for day in grown if day.isoformat() in loaded]
+    loaded.update({day.isoformat(): counts[day] for day in grown})
+    return grown, known
+
+
 def _load_dimension(wh: Warehouse, inputs: Inputs, d: date, table: str) -> None:
-    """Appends one dimension's new extract rows and snapshots and merges them into its history."""
+    """Appends one dimension's new extract rows and snapshots and merges them into its history.
+
+    New are the rows of each day that has more of them than were loaded, however old the day is. A key
+    snapshot arrives whole, so one that is loaded already isn't looked at again.
+    """
     hist_name, dim = DIMENSION_TABLES[table]
-    loaded = wh.meta()["loaded_through"]
+    loaded = wh.meta()["loaded_days"].setdefault(table, {"extracts": {}, "snapshots": {}})
     dl = F.lit(d).cast("date")
-    since = loaded.get(table)
     feed = getattr(inputs, table).where(F.col("batch_date") <= dl)
     snaps = stage_snapshots(inputs.source_keys, dim).where(F.col("snapshot_date") <= dl)
-    if since:
-        feed = feed.where(F.col("batch_date") > F.lit(since).cast("date"))
-        snaps = snaps.where(F.col("snapshot_date") > F.lit(since).cast("date"))
-    loaded[table] = max(since or "", d.isoformat())
-    count, top = feed.agg(F.count(F.lit(1)), F.max("update_dt")).collect()[0]
-    has_snaps = snaps.limit(1).count() > 0
-    if count == 0 and not has_snaps and wh.has(hist_name):
+    days, reopened = _grown_days(feed, "batch_date", loaded["extracts"])
+    snap_days, seen_snaps = _grown_days(snaps, "snapshot_date", loaded["snapshots"])
+    snap_days = [day for day in snap_days if day not in seen_snaps]
+    if not days and not snap_days and wh.has(hist_name):
         return
+    feed = feed.where(F.col("batch_date").isin(days))
+    snaps = snaps.where(F.col("snapshot_date").isin(snap_days))
+    top = feed.agg(F.max("update_dt")).first()[0]
     new_events = stage_feed(feed, dim)
     events_name, snaps_name = f"{table}_events", f"{table}_snapshots"
     archive = wh.read(events_name, wh.pending)
     history = wh.read(hist_name, wh.pending)
-    if count:
+    if reopened:
+        new_events = new_events.subtract(archive.where(F.col("batch_date").isin(reopened)).select(*new_events.columns))
+    if days or not wh.has(events_name):
         wh.append(events_name, new_events, "batch_date")
-    if has_snaps or not wh.has(snaps_name):
+    if snap_days or not wh.has(snaps_name):
         wh.append(snaps_name, snaps, "snapshot_date")
     all_snaps = wh.read(snaps_name, wh.pending)
     merged = hist.merge_batches(history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes)
     wh.replace(hist_name, merged)
-    _advance(wh, table, top)
+    advance(wh, table, top)
 
 
-def _seed(wh: Warehouse, inputs: Inputs) -> None:
+def seed(wh: Warehouse, inputs: Inputs) -> None:
     meta = wh.meta()
     if "watermarks" not in meta:
         rows = inputs.load_meta.groupBy("schema_name", "table_name").agg(F.max("max_update_dt").alias("m")).collect()
@@ -202,11 +217,11 @@ def run_day(spark: SparkSession, wh: Warehouse, inputs: Inputs, d: date) -> Data
     wh.begin()
     if d.isoformat() in wh.pending["tables"].get(REPORT, {}).get("days", {}):
         return read_report(wh, [d])
-    _seed(wh, inputs)
-    wh.meta().setdefault("loaded_through", {})
+    seed(wh, inputs)
+    wh.meta().setdefault("loaded_days", {})
     # The loads touch different tables, so they run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=3 + len(DIMENSION_TABLES)) as pool:
-        file_loads = [pool.submit(f, wh, inputs, d) for f in (_load_transactions, _load_terminals, _load_blacklist)]
+        file_loads = [pool.submit(f, wh, inputs, d) for f in (_load_transactions, load_terminals, load_blacklist)]
         dim_loads = [pool.submit(_load_dimension, wh, inputs, d, t) for t in DIMENSION_TABLES]
         names = [n for f in file_loads for n in f.result()]
         for f in dim_loads:
@@ -214,7 +229,7 @@ def run_day(spark: SparkSession, wh: Warehouse, inputs: Inputs, d: date) -> Data
     txn_days = [n for n in names if n.startswith("transactions_")]
     if txn_days:
         last = max(datetime.strptime(n[len("transactions_"):][:8], "%d%m%Y") for n in txn_days)
-        _advance(wh, "txn_file_lines", last)
+        advance(wh, "txn_file_lines", last)
     wh.mark_consumed(names)
     report = day_report(wh, d, wh.pending).withColumn("event_day", F.to_date("event_dt"))
     wh.replace_days(REPORT, report, "event_day", [d.isoformat()], sort_col="event_dt")

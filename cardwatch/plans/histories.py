@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions import OPEN_END, ntz, strip_ws
 from cardwatch.operators import history as hist
 from cardwatch.operators import quality
+from cardwatch.plans.daily import DIMENSION_TABLES, TERMINALS_HISTORY, advance
+from cardwatch.plans.ingest import watermark_advance
 from cardwatch.plans.model import (
     FeedModel,
     dimension_events,
@@ -21,6 +23,8 @@ from cardwatch.plans.model import (
     terminal_events,
     terminal_history,
 )
+from cardwatch.plans.warehouse import Warehouse, stored
+from cardwatch.session import scratch_folder
 from cardwatch.sources.feeds import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, Dimension
 from cardwatch.sources.sheets import TERMINAL_ATTRIBUTES, stage_terminals
 from cardwatch.tables import Inputs
@@ -32,20 +36,24 @@ DEFAULT_CHANGES_SINCE = date(2024, 3, 1)
 TERMINALS = "terminal_sheet"
 
 
-def accounts_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dimension_history(Inputs(spark, folder), ACCOUNTS)
+def accounts_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The history of accounts, stored as a new table version of the warehouse ``root``."""
+    return stored(spark, "accounts_history", dimension_history(Inputs(spark, folder), ACCOUNTS), root)
 
 
-def clients_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dimension_history(Inputs(spark, folder), CLIENTS)
+def clients_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The history of clients, stored as a new table version of the warehouse ``root``."""
+    return stored(spark, "clients_history", dimension_history(Inputs(spark, folder), CLIENTS), root)
 
 
-def cards_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dimension_history(Inputs(spark, folder), CARDS)
+def cards_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The history of cards, stored as a new table version of the warehouse ``root``."""
+    return stored(spark, "cards_history", dimension_history(Inputs(spark, folder), CARDS), root)
 
 
-def terminals_history(spark: SparkSession, folder: str) -> DataFrame:
-    return terminal_history(Inputs(spark, folder).terminal_sheet)
+def terminals_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The history of terminals, stored as a new table version of the warehouse ``root``."""
+    return stored(spark, "terminals_history", terminal_history(Inputs(spark, folder).terminal_sheet), root)
 
 
 def scd2_tracked_columns(spark: SparkSession, folder: str, tracked: tuple[str, ...] = ("valid_to",)) -> DataFrame:
@@ -99,9 +107,12 @@ def scd2_soft_delete(spark: SparkSession, folder: str) -> DataFrame:
     return dels.select("table_name", "dim_key", "snapshot_date", F.col("tomb_start").alias("tombstone_from"))
 
 
-def scd2_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_all_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """All dimension histories named by dimension rows of the watermark table, in one frame.
 
+    Each is stored as a table version of its own in the warehouse ``root``; they and the watermarks that
+    they reach are published together.
+
     The dimension list is read from ``load_meta`` on the driver: it is a handful of names, and each
     names a different table to build.
     """
@@ -110,29 +121,45 @@ def scd2_all_dimensions(spark: SparkSession, folder: str) -> DataFrame:
         r.table_name
         for r in inputs.load_meta.where(F.col("schema_name").isin("info", "file")).select("table_name").distinct().collect()
     ]
-    parts = []
+    wh = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    wh.begin()
+    built = []
     for name in sorted(names):
         if name in DIMENSIONS:
-            dim = DIMENSIONS[name]
-            h = dimension_history(inputs, dim).withColumnRenamed(dim.key, "dim_key")
+            table, key = DIMENSION_TABLES[name][0], DIMENSIONS[name].key
+            wh.replace(table, dimension_history(inputs, DIMENSIONS[name]))
         elif name == TERMINALS:
-            h = terminal_history(inputs.terminal_sheet).withColumnRenamed("terminal_id", "dim_key")
+            table, key = TERMINALS_HISTORY, "terminal_id"
+            wh.replace(table, terminal_history(inputs.terminal_sheet))
         else:
             continue
-        parts.append(h.select(F.lit(name).alias("table_name"), "dim_key", *hist.HISTORY_TAIL))
+        built.append((name, table, key))
+    for row in watermark_advance(spark, folder).collect():  # a row for each input
+        if row.table_name in [name for name, _, _ in built]:
+            advance(wh, row.table_name, row.max_update_dt)
+    wh.publish()
+    parts = [
+        wh.read(table).select(F.lit(name).alias("table_name"), F.col(key).alias("dim_key"), *hist.HISTORY_TAIL)
+        for name, table, key in built
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def scd2_merge_one_batch(spark: SparkSession, folder: str, business_date: date = DEFAULT_MERGE_DATE) -> DataFrame:
-    """One day's account extract and snapshot merged into the history of all earlier days."""
+def scd2_merge_one_batch(
+    spark: SparkSession, folder: str, business_date: date = DEFAULT_MERGE_DATE, root: str | None = None
+) -> DataFrame:
+    """One day's account extract and snapshot merged into the history of all earlier days.
+
+    The merged history is a new table version of the warehouse ``root``.
+    """
     inputs = Inputs(spark, folder)
     prior = dimension_history(inputs, ACCOUNTS, business_date, before=True)
     events, snaps = dimension_events(inputs, ACCOUNTS), dimension_snapshots(inputs, ACCOUNTS)
     day = F.lit(business_date).cast("date")
-    return hist.merge_batches(
+    merged = hist.merge_batches(
         prior,
         archive=events.where(F.col("batch_date") < day),
         new_events=events.where(F.col("batch_date") == day),
@@ -141,6 +168,7 @@ def scd2_merge_one_batch(spark: SparkSession, folder: str, business_date: date =
         key=ACCOUNTS.key,
         attributes=ACCOUNTS.attributes,
     )
+    return stored(spark, "accounts_history", merged, root)
 
 
 def current_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,12 +232,13 @@ def join_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state copy of the clients table, applying extracts in batch order."""
+def upsert_by_key(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current-state copy of the clients table, applying extracts in batch order; a new table version each time."""
     feed = Inputs(spark, folder).client_feed
     updates = feed.withColumn(CLIENTS.key, strip_ws(F.col(CLIENTS.source_key))).where(F.col(CLIENTS.key).isNotNull())
     cols = [CLIENTS.key, *CLIENTS.attributes, "update_dt"]
-    return quality.upsert_by_key(None, updates, CLIENTS.key, cols, order=["batch_date", "update_dt"])
+    latest = quality.upsert_by_key(None, updates, CLIENTS.key, cols, order=["batch_date", "update_dt"])
+    return stored(spark, "clients", latest, root)
 
 
 def _histories(m: FeedModel) -> dict[str, tuple[DataFrame, str, tuple[str, ...]]]:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardwatch.session import scratch_folder
+
 VERSION_COL = "v"
 
 
@@ -115,10 +117,11 @@ class Warehouse:
         entry = self.pending["tables"].setdefault(table, {"schema": df.schema.json(), "paths": []})
         entry["paths"].append(path)
 
-    def replace_days(self, table: str, df: DataFrame, day_col: str, days: list[str], sort_col: str | None = None) -> None:
+    def replace_days(self, table: str, df: DataFrame, day_col: str, days: list[str] | None, sort_col: str | None = None) -> None:
         """Stages new rows for the given days of a day-partitioned table, replacing those days.
 
-        A day with no new rows is dropped from the table; other days keep their directories.
+        A day with no new rows is dropped from the table; other days keep their directories. Without
+        ``days`` the new rows replace the whole table.
         """
         path = self._new_dir(table)
         self._write(df, path, day_col, sort_col)
@@ -126,6 +129,8 @@ class Warehouse:
         present = {
             str(r[0]) for r in self.spark.read.option("basePath", path).parquet(path).select(day_col).distinct().collect()
         } if _has_files(self.spark, path) else set()
+        if days is None:
+            entry["days"], days = {}, sorted(present)
         for d in days:
             entry["days"][d] = f"{path}/{day_col}={d}" if d in present else None
 
@@ -141,6 +146,19 @@ class Warehouse:
         self.pending["consumed"] = sorted(set(self.pending.get("consumed", [])) | set(names))
 
 
+def stored(spark: SparkSession, table: str, df: DataFrame, root: str | None = None) -> DataFrame:
+    """Publishes ``df`` as the new version of ``table`` and returns the stored rows.
+
+    ``root`` names the warehouse, by default a fresh one under the checkpoint folder. The version
+    before stays in force until the new one is published.
+    """
+    wh = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    wh.begin()
+    wh.replace(table, df)
+    wh.publish()
+    return wh.read(table)
+
+
 def _has_files(spark: SparkSession, path: str) -> bool:
     try:
         return spark.read.parquet(path).limit(1).count() > 0

@@ -81,8 +81,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(fields["trans_id"] == "", F.lit("empty trans_id"))
         .when(F.length(fields["trans_id"]) > MAX_LENGTH["trans_id"], F.lit("trans_id too long"))
         .when(trans_date.isNull(), F.lit("bad trans_date"))
-        .when((amt_text != "") & ~amt_text.rlike(AMOUNT_PATTERN), F.lit("bad amount"))
-        .when((amt_text != "") & amt.isNull(), F.lit("amount out of range"))
+        .when(~amt_text.rlike(AMOUNT_PATTERN), F.lit("bad amt"))
+        .when(amt.isNull(), F.lit("amt out of range"))
     )
     for name in ("card_num", "oper_type", "oper_result", "terminal"):
         reason = reason.when(F.length(fields[name]) > MAX_LENGTH[name], F.lit(f"{name} too long"))
@@ -115,6 +115,20 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """``file_path, reason, bad_lines, first_line_no, data_lines``: invalid lines per file and first bad field.
+
+    ``reason`` is the field's name, or ``fields`` where their number is wrong; ``data_lines`` counts all
+    body lines of the file, good or bad.
+    """
+    field = F.regexp_extract("reason", "|".join(("fields", *LINE_FIELDS)), 0)
+    counted = parse_lines(lines).groupBy("file_path", field.alias("reason")).agg(
+        F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line_no")
+    )
+    whole = counted.withColumn("data_lines", F.sum("bad_lines").over(Window.partitionBy("file_path")))
+    return whole.where(F.col("reason").isNotNull())
+
+
 def new_transactions(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Valid lines whose trans_id is neither stored nor on an earlier valid line.
 

@@ -196,12 +196,13 @@ LINE_COLS = "file_path string, line_no bigint, line string"
     [
         # made-up transaction lines for the parser
         ("1;2021-03-01 00:00:01;1046,40; 4513 0000 0000 0001 ;PAYMENT;SUCCESS;P0001", ("1", Decimal("1046.40"), "4513 0000 0000 0001")),
-        ("2;2021-03-01 00:00:01;100000,00;4513 0000 0000 0001;PAYMENT;SUCCESS;P0001", "amount out of range"),
+        ("2;2021-03-01 00:00:01;100000,00;4513 0000 0000 0001;PAYMENT;SUCCESS;P0001", "amt out of range"),
         ("3;2021-03-01 00:00:01;10,00;4513 0000 0000 0001;PAYMENT;SUCCESS", "expected 7 fields"),
         ("4;2021-02-30 00:00:01;10,00;4513 0000 0000 0001;PAYMENT;SUCCESS;P0001", "bad trans_date"),
-        ("\t5 ;2021-03-01 23:59:59;;4513;PAYMENT;SUCCESS;P0001", ("5", None, "4513")),
+        ("\t5 ;2021-03-01 23:59:59;7;;PAYMENT;SUCCESS;P0001", ("5", Decimal("7.00"), None)),
+        ("5;2021-03-01 23:59:59;;4513;PAYMENT;SUCCESS;P0001", "bad amt"),
         (";2021-03-01 00:00:01;10,00;4513;PAYMENT;SUCCESS;P0001", "empty trans_id"),
-        ("6;2021-03-01 00:00:01;10,001;4513;PAYMENT;SUCCESS;P0001", "bad amount"),
+        ("6;2021-03-01 00:00:01;10,001;4513;PAYMENT;SUCCESS;P0001", "bad amt"),
         ("7;2021-03-01 00:00:01;10,0;4513;PAYMENT;SUCCESS;P00001234", "terminal too long"),
     ],
 )
