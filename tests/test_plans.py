@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from cardwatch.plans import analysis, histories, reports
+from cardwatch.plans.model import FeedModel
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_folder
 
@@ -15,10 +17,23 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def report_of_a_day(spark, folder):
+    """The rows that ``fraud_report`` stores, before they are written."""
+    return reports.model_report(FeedModel(spark, folder), reports.DEFAULT_REPORT_DT, (date(2024, 3, 15), date(2024, 3, 15)))
+
+
+def report_of_all_days(spark, folder):
+    return reports.model_report(FeedModel(spark, folder), reports.DEFAULT_REPORT_DT)
+
+
+def history_of_accounts(spark, folder):
+    return FeedModel(spark, folder).accounts
+
+
 JOBS = [
-    reports.fraud_report,
-    reports.fraud_report_backfill,
-    histories.accounts_history,
+    report_of_a_day,
+    report_of_all_days,
+    history_of_accounts,
     histories.join_missing_keys,
     analysis.window_lag,
     analysis.orphan_transactions,
@@ -42,8 +57,6 @@ def test_transaction_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_report_day_prunes_fact_partitions(spark, sf_small):
-    from datetime import date
-
     from cardwatch.plans import daily
     from cardwatch.tables import Inputs
 
