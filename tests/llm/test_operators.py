@@ -94,6 +94,16 @@ def test_passages_are_found_and_cut(docs, rows, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passage_that_its_source_holds_twice():
+    p, q, r = (np.arange(n, n + 60, dtype=np.uint64) for n in (0, 100, 200))
+    between = [np.arange(n, n + 30, dtype=np.uint64) for n in (1000, 2000, 3000)]
+    source, text = np.concatenate([p, between[0], p, r[:20], between[1], q]), np.concatenate([q, between[2], p, r[:20]])
+    runs = passages.matching_runs(np.arange(len(text)), text, np.arange(len(source)), source, 46, 0.8)
+    assert (0, 59) in runs and (90, 169) in runs
+    line = np.zeros(3000, np.uint64)
+    assert passages.matching_runs(np.arange(3000), line, np.arange(3000), line, 46, 0.8) == [(0, 2999)]
+
+
 def test_contained_items_equal_brute_force(spark, docs, rows, none):
     texts = dict(rows)
     inside = " ".join(texts[5].split()[30_000:30_040])
