@@ -94,6 +94,16 @@ def test_passages_are_found_and_cut(docs, rows, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_with_edited_versions_before_them(spark):
+    rows = []
+    for k in range(20):
+        shared = prose(50).split()
+        versions = [shared[:25] + prose(25).split(), prose(25).split() + shared[25:], shared, shared]
+        rows += [(100 * n + k, " ".join([prose(30), *version, prose(30)])) for n, version in enumerate(versions)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id) for r in found) == [(300 + k, 30, 50, 200 + k) for k in range(20)]
+
+
 def test_passage_that_its_source_holds_twice():
     p, q, r = (np.arange(n, n + 60, dtype=np.uint64) for n in (0, 100, 200))
     between = [np.arange(n, n + 30, dtype=np.uint64) for n in (1000, 2000, 3000)]
