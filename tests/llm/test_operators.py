@@ -94,6 +94,17 @@ def test_passages_are_found_and_cut(docs, rows, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_that_the_first_document_of_a_phrase_lacks(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_DOCUMENTS", 1)
+    rows = []
+    for k in range(20):
+        shared = prose(52)
+        rows += [(k, prose(30) + " " + " ".join(shared.split()[:44]) + " " + prose(30))]
+        rows += [(n + k, prose(30) + " " + shared + " " + prose(30)) for n in (100, 200, 300)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id) for r in found) == [(n + k, 30, 52, 100 + k) for n in (200, 300) for k in range(20)]
+
+
 def test_passages_with_edited_versions_before_them(spark):
     rows = []
     for k in range(20):
