@@ -189,14 +189,15 @@ def _tiles(led: DataFrame) -> DataFrame:
 
 
 def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, row_key, n_shingles, component_id``: groups of documents linked by similar shingle sets.
+    """``doc_id, row_key, n_shingles, component_id, group_key``: groups of documents linked by similar shingle sets.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are what white space parts, with
     A-Z in lower case. Two documents link when their sets of ``k``-word shingles share ``percent`` of their
     union or more; a text of fewer words has its whole sequence as one shingle. ``component_id`` is the
     least ``doc_id`` that links reach. A null text, or one without words, has an empty set and links with
     nothing. Each row of ``docs`` gives a row; rows with equal text are copies, whatever their ids, and a
-    null ``doc_id`` names a component only if all its ids are null. ``row_key`` is a hash of id and text.
+    null ``doc_id`` names a component only if all its ids are null. ``row_key`` is a hash of id and text. ``group_key`` is
+    never null and the same for all rows of a group; rows without words share it if their ids are equal too.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
@@ -249,4 +250,5 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     names = grouped.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     named = grouped.join(names, "group", "left")
     component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return named.select("doc_id", "row_key", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    group_key = F.when(F.col("size") > 0, named["group"]).otherwise(F.col("row_key"))
+    return named.select("doc_id", "row_key", F.col("size").alias("n_shingles"), component.alias("component_id"), group_key.alias("group_key"))

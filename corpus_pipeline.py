@@ -23,10 +23,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near copies, and all that have no copy."""
+    """One row of each group of near copies, that with the least id, and all that have no copy."""
     groups = jaccard_components(docs, k=5, percent=80)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi").select(*docs.columns)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.groupBy("group_key").agg(least.alias("least")).select("least.row_key")
+    found = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi")
+    return found.dropDuplicates(["row_key"]).select(*docs.columns)  # rows may repeat with id and text
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

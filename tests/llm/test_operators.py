@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardwatch.llm import attribution, decontamination, idfiles, jaccard, licenses, packing, passages, quality, toxicity, vectors
 from cardwatch.llm.encoding import vocabulary_path
 from cardwatch.session import scratch_folder
@@ -68,6 +69,13 @@ def test_jaccard_components_equal_brute_force(docs, rows, none):
     assert jaccard.jaccard_components(none).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = prose(60), prose(60), prose(60)
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, b + " more"), (3, c), (None, c), (4, ""), (4, ""), (5, None)]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, not r.text) for r in kept) == [(0, False), (1, False), (3, False), (4, True), (5, True)]
+
+
 def test_tiles_of_many_blocks_lose_no_link(docs, monkeypatch):
     whole = jaccard.jaccard_components(docs).select("doc_id", "component_id").collect()
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 1)
