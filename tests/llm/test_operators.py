@@ -238,6 +238,21 @@ def test_license_places(spark, none):
     assert licenses.license_spans(none).count() == 0
 
 
+def test_license_names_and_versions(spark):
+    notices = {
+        "Licensed under the MIT License.": "mit",
+        "licensed under the GNU General Public License version 2": "gpl,gpl-2.0",
+        "Licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "under the GNU Lesser General Public License version 3": "gpl,lgpl",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+        "shared under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "a general text without any": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_summary(licenses.license_spans(docs)).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_severity_on_held_out_texts(spark, none):
     """Made-up insults mark the toxic texts."""
     texts = [(i, prose(60) + (" grobble snark" * (1 + i % 3) if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
