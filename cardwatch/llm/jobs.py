@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import attribution, decontamination, idfiles, jaccard, licenses, packing, passages, quality, toxicity, vectors
+from cardwatch.llm import attribution, decontamination, idfiles, jaccard, licenses, packing, passages, quality, sharding, toxicity, vectors
 from cardwatch.session import scratch_folder
 
+#: Eight equal shards in two regions, and the same with a ninth in a region of its own.
+SHARDS = {"a": {"a1": {0: 1, 1: 1}, "a2": {2: 1, 3: 1}}, "b": {"b1": {4: 1, 5: 1}, "b2": {6: 1, 7: 1}}}
+MORE_SHARDS = SHARDS | {"c": {"c1": {8: 1}}}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -78,3 +82,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def passages_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents repeat from others."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, its place there, and the shard it would have if there were one more."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    place = sharding.chosen_shard(F.col("doc_id"), SHARDS)
+    placed = docs.select(
+        "doc_id",
+        (F.length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        place["shard"].alias("shard"),
+        sharding.chosen_shard(F.col("doc_id"), MORE_SHARDS)["shard"].alias("grown_shard"),
+        place["region"].alias("region"),
+        place["rack"].alias("rack"),
+    )
+    return sharding.with_slots(placed)
