@@ -44,8 +44,11 @@ def byte_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 
 def allot(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str = "majority") -> np.ndarray:
-    """Number of the section for each token; section ``i`` spans ``bounds[i]`` to ``bounds[i + 1]``, without gaps."""
-    first = np.searchsorted(bounds, starts, side="right") - 1
+    """Number of the section for each token; section ``i`` spans ``bounds[i]`` to ``bounds[i + 1]``, without gaps.
+
+    A character may take several tokens. All but the first then start at its end, in the last section at most.
+    """
+    first = np.minimum(np.searchsorted(bounds, starts, side="right") - 1, max(len(bounds) - 2, 0))
     last = np.maximum(first, np.searchsorted(bounds, ends, side="left") - 1)
     if rule != "majority":
         return first if rule == "start" else last

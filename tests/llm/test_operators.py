@@ -274,3 +274,27 @@ def test_resampling_keeps_good_texts(spark, none):
     assert {r.doc_id for r in drawn.collect()} == {i for i in range(400) if i % 4}
     assert quality.resample(table, table.where("doc_id < 200"), k=50).count() == 50
     assert quality.resample(none, table).count() == 0
+
+
+@pytest.mark.parametrize("rule", attribution.RULES)
+def test_tokens_of_characters_that_take_several(spark, rule):
+    """Made-up texts that end in, begin with and break lines at rare characters, against a plain loop."""
+    texts = ["end 🦔", "🦔", "a\n🦔\n𒀀𒀁\nb 𒀀", "𒀀\n\n🦔🦔", "plain\ntext", "\n🦔"]
+    encoding, _ = attribution.byte_encoding(attribution.vocabulary_path())
+    expected = []
+    for i, text in enumerate(texts):
+        lines = text.splitlines(keepends=True)
+        edges = [sum(map(len, lines[:n])) for n in range(len(lines) + 1)]
+        counts, data = [0] * len(lines), b""
+        for token in encoding.encode_ordinary(text):
+            start = len(data.decode(errors="ignore")) + (data != data.decode(errors="ignore").encode())
+            data += encoding.decode_single_token_bytes(token)
+            end = len(data.decode(errors="ignore")) + (data != data.decode(errors="ignore").encode())
+            inside = [max(0, min(end, b) - max(start, a)) for a, b in zip(edges, edges[1:])]
+            touched = [n for n, size in enumerate(inside) if size]
+            held = next((n for n in range(len(lines)) if edges[n] <= start < edges[n + 1]), len(lines) - 1)
+            counts[held if not touched else {"start": touched[0], "end": touched[-1], "majority": inside.index(max(inside))}[rule]] += 1
+        expected += [(i, n, count) for n, count in enumerate(counts)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = attribution.section_tokens(table, rule=rule).select("doc_id", "section", "n_tokens").collect()
+    assert sorted(map(tuple, found)) == expected
