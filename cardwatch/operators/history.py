@@ -326,17 +326,19 @@ def merge_batches(
     key: str,
     attributes: list[str] | tuple[str, ...],
     tracked: list[str] | tuple[str, ...] | None = None,
+    also: DataFrame | None = None,
 ) -> DataFrame:
     """Applies one or more new batches (a catch-up run) to a stored history.
 
     ``history`` covers the data before the new batches, ``archive`` their events, ``snapshots``
     every snapshot up to the run's date and ``new_snapshots`` those taken since the last run.
     Touched keys (with new events, or live and missing from a new snapshot) are rebuilt exactly
-    from their archived and new events; every other version passes through unchanged.
+    from their archived and new events; every other version passes through unchanged. ``also`` names
+    further keys to rebuild, such as those of withdrawn events; one without events loses its versions.
     """
     if history is None or archive is None:
         return build_history(new_events, key, attributes, snapshots, tracked)
-    touched = new_events.select(key)
+    touched = new_events.select(key) if also is None else new_events.select(key).unionByName(also.select(key))
     if new_snapshots is not None:
         live_keys = current_rows(history).select(key, F.lit(None).cast("date").alias("batch_date"))
         probe = live_keys.unionByName(new_events.select(key, "batch_date"))

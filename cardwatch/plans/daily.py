@@ -22,8 +22,9 @@ from cardwatch.operators import fraud
 from cardwatch.operators import history as hist
 from cardwatch.operators.temporal import owner_intervals
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.session import scratch_folder
+from cardwatch.session import materialize, scratch_folder
 from cardwatch.sources import sheets, transactions
+from cardwatch.sources.delivery import DeliveredFiles
 from cardwatch.sources.feeds import ACCOUNTS, CARDS, CLIENTS, stage_feed, stage_snapshots
 from cardwatch.sources.files import FILE_PATTERNS
 from cardwatch.sources.sheets import TERMINAL_ATTRIBUTES
@@ -33,6 +34,7 @@ FACT = "transactions"
 QUARANTINE = "transaction_quarantine"
 BLACKLIST = "passport_blacklist"
 REPORT = "rep_fraud"
+BLACKLIST_STAGE = "blacklist_stage"
 TERMINAL_STAGE = "terminal_stage"
 TERMINALS_HISTORY = "terminals_history"
 DIMENSION_TABLES = {
@@ -45,91 +47,101 @@ MONTH = (date(2024, 3, 1), date(2024, 3, 31))
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
-def _names(df: DataFrame, col: str = "file_name") -> list[str]:
-    """Distinct file names of a (small) set of delivered files."""
-    return sorted(r[0] for r in df.select(col).distinct().collect())
+def _file_order(row: str = "") -> F.Column:
+    """Which of several rows with one id counts: that of the earliest file, and the first in it."""
+    return F.struct(*[F.col(row + c) for c in ("file_date", "source", "line_no")])
 
 
-def _not_consumed(df: DataFrame, name_col: F.Column, consumed: set[str]) -> DataFrame:
-    return df.where(~name_col.isin(sorted(consumed))) if consumed else df
+def changed_parts(wh: Warehouse, table: str, rows: DataFrame, part: F.Column) -> tuple[list[str], list[str]]:
+    """Parts (files or days) of an input that hold other rows than were loaded, and those of them that were loaded before.
 
-
-def _load_transactions(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
-    consumed = wh.consumed()
+    A part is known by the number and the hashes of its rows, so rows that arrive late and corrected ones
+    count, whatever their number. Every run reads the input once for this.
+    """
+    loaded = wh.meta()["arrived"].setdefault(table, {})
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string")
+    prints = rows.groupBy(part.cast("string").alias("part")).agg(F.concat_ws(":", F.count("*"), total).alias("print"))
+    found = {r.part: r.print for r in prints.collect()}  # a row for each file or day
+    changed = sorted(part for part, print_ in found.items() if loaded.get(part) != print_)
+    known = [part for part in changed if part in loaded]
+    loaded.update({part: found[part] for part in changed})
+    return changed, known
+
+
+def _load_transactions(wh: Warehouse, inputs: Inputs, d: date) -> None:
+    """Stores one row for each new transaction id, and for a stored one if an earlier file turns out to have it."""
     dl = F.lit(d).cast("date")
     # Rows already parsed upstream, delivered in dated files.
-    delivered = inputs.card_transactions.withColumn("file_date", file_date_of(F.col("file_name")))
-    delivered = _not_consumed(delivered.where(F.col("file_date") <= dl), F.col("file_name"), consumed)
+    delivered = inputs.card_transactions.where(file_date_of(F.col("file_name")) <= dl)
+    names, _ = changed_parts(wh, "card_transactions", delivered, F.col("file_name"))
     # Raw lines of transaction files.
-    lines = inputs.txn_file_lines
-    lines = lines.where(file_name_of(F.col("file_path")).rlike(FILE_PATTERNS["transactions"]))
-    lines = lines.where(file_date_of(file_name_of(F.col("file_path"))) <= dl)
-    lines = _not_consumed(lines, file_name_of(F.col("file_path")), consumed)
-    line_files = _names(lines.select(file_name_of(F.col("file_path")).alias("file_name")))
-    names = _names(delivered) + line_files
-    if not names:
-        return []
-    parsed = transactions.parse_lines(lines).withColumn("file_name", file_name_of(F.col("file_path")))
+    name = file_name_of(F.col("file_path"))
+    lines = inputs.txn_file_lines.where(name.rlike(FILE_PATTERNS["transactions"]) & (file_date_of(name) <= dl))
+    paths, known_paths = changed_parts(wh, "txn_file_lines", lines, F.col("file_path"))
+    if paths:
+        latest = lines.where(F.col("file_path").isin(paths)).agg(F.max(file_date_of(name))).first()[0]
+        advance(wh, "txn_file_lines", datetime.combine(latest, datetime.min.time()))
+    if not names and not paths and wh.has(FACT):
+        return
+    parsed = transactions.parse_lines(lines.where(F.col("file_path").isin(paths))).withColumn("file_name", name)
+    quarantined = wh.read(QUARANTINE, wh.pending)
     bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", "file_name")
-    good = parsed.where(F.col("reason").isNull()).withColumn("file_date", file_date_of(F.col("file_name")))
-    cols = [*transactions.FACT_COLUMNS, "file_name", "file_date"]
-    candidates = delivered.select(*cols, F.col("file_name").alias("_src"), F.lit(0).cast("bigint").alias("_line")).unionByName(
-        good.select(*cols, F.col("file_path").alias("_src"), F.col("line_no").alias("_line"))
-    )
-    first = candidates.groupBy("trans_id").agg(
-        F.min_by(F.struct(*cols[1:]), F.struct("file_date", "_src", "_line")).alias("r")
-    ).select("trans_id", "r.*")
-    stored = wh.read(FACT, wh.pending)
-    if stored is not None:
-        seen = stored.select("trans_id").join(first.select("trans_id"), "trans_id", "left_semi").distinct()
-        first = first.join(seen, "trans_id", "left_anti")
-    new_rows = first.select(*cols).withColumn("trans_day", F.to_date("trans_date"))
-    wh.append(FACT, new_rows, "trans_day")
-    if line_files or not wh.has(QUARANTINE):
+    if quarantined is not None and known_paths:
+        bad = bad.join(quarantined, ["file_path", "line_no"], "left_anti")
+    if paths or quarantined is None:
         wh.append(QUARANTINE, bad, None)
-    return names
+    good = parsed.where(F.col("reason").isNull())
+    cols = [*transactions.FACT_COLUMNS, "file_name"]
+    candidates = delivered.where(F.col("file_name").isin(names)).select(*cols, F.col("file_name").alias("source"), F.lit(0).cast("bigint").alias("line_no"))
+    candidates = candidates.unionByName(good.select(*cols, F.col("file_path").alias("source"), "line_no"))
+    candidates = candidates.withColumn("file_date", file_date_of(F.col("file_name"))).withColumn("trans_day", F.to_date("trans_date"))
+    first = candidates.groupBy("trans_id").agg(F.min_by(F.struct(*candidates.columns[1:]), _file_order()).alias("r")).select("trans_id", "r.*")
+    stored = wh.read(FACT, wh.pending)
+    if stored is None:
+        wh.append(FACT, first, "trans_day")
+        return
+    first = materialize(wh.spark, first, "new-transactions")
+    seen = stored.join(first.select("trans_id"), "trans_id", "left_semi").select("trans_id", F.struct("trans_day", "file_date", "source", "line_no").alias("old"))
+    compared = materialize(wh.spark, first.join(seen, "trans_id", "left"), "compared-transactions")
+    earlier = compared.where(F.col("old").isNotNull() & (_file_order() < _file_order("old.")))
+    days = [r[0] for r in earlier.select(F.explode(F.array("trans_day", "old.trans_day"))).distinct().collect()]
+    if days:
+        kept = stored.where(F.col("trans_day").isin(days)).join(earlier.select("trans_id"), "trans_id", "left_anti")
+        wh.replace_days(FACT, kept.unionByName(earlier.drop("old")), "trans_day", [day.isoformat() for day in days])
+    wh.append(FACT, compared.where("old is null").drop("old"), "trans_day")
+
+
+def load_terminals(wh: Warehouse, inputs: Inputs, d: date) -> None:
+    """Stages the terminal files that changed, by date, and rebuilds the history from all that are staged."""
+    name = file_name_of(F.col("file_path"))
+    sheet = inputs.terminal_sheet.where(name.rlike(FILE_PATTERNS["terminals"]) & (file_date_of(name) <= F.lit(d).cast("date")))
+    days, _ = changed_parts(wh, "terminal_sheet", sheet, file_date_of(name))
+    if not days and wh.has(TERMINAL_STAGE):
+        return
+    staged = sheets.stage_terminals(sheet.where(file_date_of(name).cast("string").isin(days)))
+    wh.replace_days(TERMINAL_STAGE, staged.withColumn("file_day", F.to_date("update_dt")), "file_day", days)
+    wh.replace(TERMINALS_HISTORY, _terminal_versions(wh.read(TERMINAL_STAGE, wh.pending)))
+    advance(wh, "terminal_sheet", datetime.fromisoformat(max(days)) if days else None)
 
 
-def load_terminals(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
-    consumed = wh.consumed()
-    sheet = inputs.terminal_sheet
-    name = file_name_of(F.col("file_path"))
-    sheet = sheet.where(name.rlike(FILE_PATTERNS["terminals"]) & (file_date_of(name) <= F.lit(d).cast("date")))
-    sheet = _not_consumed(sheet, name, consumed)
-    names = _names(sheet.select(name.alias("file_name")))
-    if names or not wh.has(TERMINAL_STAGE):
-        wh.append(TERMINAL_STAGE, sheets.stage_terminals(sheet), None)
-        staged = wh.read(TERMINAL_STAGE, wh.pending)
-        events = staged.select(
-            "terminal_id", *TERMINAL_ATTRIBUTES, F.col("update_dt").alias("start"), F.to_date("update_dt").alias("batch_date")
-        )
-        wh.replace(TERMINALS_HISTORY, hist.versions(events, "terminal_id", TERMINAL_ATTRIBUTES))
-        advance(wh, "terminal_sheet", max((datetime.strptime(n.split("_")[-1][:8], "%d%m%Y") for n in names), default=None))
-    return names
-
-
-def load_blacklist(wh: Warehouse, inputs: Inputs, d: date) -> list[str]:
-    consumed = wh.consumed()
-    sheet = inputs.blacklist_sheet
-    name = file_name_of(F.col("file_path"))
-    sheet = sheet.where(name.rlike(FILE_PATTERNS["passport_blacklist"]) & (file_date_of(name) <= F.lit(d).cast("date")))
-    sheet = _not_consumed(sheet, name, consumed)
-    names = _names(sheet.select(name.alias("file_name")))
-    if names:
-        meta = wh.meta()
-        dates = [datetime.strptime(n.split("_")[-1][:8], "%d%m%Y").date() for n in names]
-        first = meta.get("blacklist_first_file_date") or min(dates).isoformat()
-        meta["blacklist_first_file_date"] = first
-        rows = sheets.blacklist_slice(sheets.blacklist_rows(sheet), date.fromisoformat(first))
-        new = rows.select("passport_num", "entry_dt").distinct()
-        stored = wh.read(BLACKLIST, wh.pending)
-        if stored is not None:
-            new = new.join(stored, ["passport_num", "entry_dt"], "left_anti")
-        wh.append(BLACKLIST, new, None)
-        advance(wh, "blacklist_sheet", datetime.combine(max(dates), datetime.min.time()))
-    elif not wh.has(BLACKLIST):
-        wh.append(BLACKLIST, wh.spark.createDataFrame([], "passport_num string, entry_dt date"), None)
-    return names
+def _terminal_versions(staged: DataFrame) -> DataFrame:
+    events = staged.select("terminal_id", *TERMINAL_ATTRIBUTES, F.col("update_dt").alias("start"), F.col("file_day").alias("batch_date"))
+    return hist.versions(events, "terminal_id", TERMINAL_ATTRIBUTES)
+
+
+def load_blacklist(wh: Warehouse, inputs: Inputs, d: date) -> None:
+    """Stages the blacklist files that changed, by date, and stores each entry with the date of the first file that adds it.
+
+    What a file adds depends on whether it is the first, so the small table is built anew from all that are staged.
+    """
+    rows = sheets.blacklist_rows(inputs.blacklist_sheet).where(F.col("file_date") <= F.lit(d).cast("date"))
+    days, _ = changed_parts(wh, "blacklist_sheet", rows, F.col("file_date"))
+    if not days and wh.has(BLACKLIST):
+        return
+    wh.replace_days(BLACKLIST_STAGE, rows.where(F.col("file_date").cast("string").isin(days)).distinct(), "file_date", days)
+    added = sheets.blacklist_slice(wh.read(BLACKLIST_STAGE, wh.pending))
+    wh.replace(BLACKLIST, added.groupBy("passport_num", "entry_dt").agg(F.min("file_date").alias("file_date")))
+    advance(wh, "blacklist_sheet", datetime.fromisoformat(max(days)) if days else None)
 
 
 def advance(wh: Warehouse, table: str, value: datetime | None) -> None:
@@ -141,99 +153,110 @@ def advance(wh: Warehouse, table: str, value: datetime | None) -> None:
     marks[table] = max(old, new) if old else new
 
 
-def _grown_days(df: DataFrame, col: str, loaded: dict[str, int]) -> tuple[list[date], list[date]]:
-    """Days with other row counts than ``loaded`` has, and those of them that it knows; brings it up to date."""
-    counts = {r[0]: r[1] for r in df.groupBy(col).count().collect()}  # a row for each day
-    grown = sorted(day for day, n in counts.items() if loaded.get(day.isoformat()) != n)
-    known = [day for day in grown if day.isoformat() in loaded]
-    loaded.update({day.isoformat(): counts[day] for day in grown})
-    return grown, known
-
-
 def _load_dimension(wh: Warehouse, inputs: Inputs, d: date, table: str) -> None:
-    """Appends one dimension's new extract rows and snapshots and merges them into its history.
+    """Replaces the stored days of one dimension's extracts and key snapshots that changed, and brings its history up to date.
 
-    New are the rows of each day that has more of them than were loaded, however old the day is. A key
-    snapshot arrives whole, so one that is loaded already isn't looked at again.
+    Only keys that the changes touch are built anew. A key snapshot that changes, or is older than one that is
+    loaded, can move or undo any deletion, so the whole history is built from what is stored.
     """
     hist_name, dim = DIMENSION_TABLES[table]
-    loaded = wh.meta()["loaded_days"].setdefault(table, {"extracts": {}, "snapshots": {}})
     dl = F.lit(d).cast("date")
     feed = getattr(inputs, table).where(F.col("batch_date") <= dl)
-    snaps = stage_snapshots(inputs.source_keys, dim).where(F.col("snapshot_date") <= dl)
-    days, reopened = _grown_days(feed, "batch_date", loaded["extracts"])
-    snap_days, seen_snaps = _grown_days(snaps, "snapshot_date", loaded["snapshots"])
-    snap_days = [day for day in snap_days if day not in seen_snaps]
+    keys = inputs.source_keys.where((F.col("table_name") == table) & (F.col("snapshot_date") <= dl))
+    newest = max(wh.meta()["arrived"].get(f"{table}_keys", {"": ""}))
+    days, _ = changed_parts(wh, table, feed, F.col("batch_date"))
+    snap_days, _ = changed_parts(wh, f"{table}_keys", keys, F.col("snapshot_date"))
     if not days and not snap_days and wh.has(hist_name):
         return
-    feed = feed.where(F.col("batch_date").isin(days))
-    snaps = snaps.where(F.col("snapshot_date").isin(snap_days))
-    top = feed.agg(F.max("update_dt")).first()[0]
-    new_events = stage_feed(feed, dim)
-    events_name, snaps_name = f"{table}_events", f"{table}_snapshots"
-    archive = wh.read(events_name, wh.pending)
-    history = wh.read(hist_name, wh.pending)
-    if reopened:
-        new_events = new_events.subtract(archive.where(F.col("batch_date").isin(reopened)).select(*new_events.columns))
-    if days or not wh.has(events_name):
-        wh.append(events_name, new_events, "batch_date")
+    changed = feed.where(F.col("batch_date").cast("string").isin(days))
+    advance(wh, table, changed.agg(F.max("update_dt")).first()[0])
+    new_events = stage_feed(changed, dim)
+    new_snaps = stage_snapshots(keys.where(F.col("snapshot_date").cast("string").isin(snap_days)), dim)
+    events_name, snaps_name = _staged_names(table)
+    history, before = wh.read(hist_name, wh.pending), wh.read(events_name, wh.pending)
+    if days or before is None:
+        wh.replace_days(events_name, new_events, "batch_date", days)
     if snap_days or not wh.has(snaps_name):
-        wh.append(snaps_name, snaps, "snapshot_date")
-    all_snaps = wh.read(snaps_name, wh.pending)
-    merged = hist.merge_batches(history, archive, new_events, all_snaps, snaps, dim.key, dim.attributes)
+        wh.replace_days(snaps_name, new_snaps, "snapshot_date", snap_days)
+    events, snaps = wh.read(events_name, wh.pending), wh.read(snaps_name, wh.pending)
+    if history is None or any(day <= newest for day in snap_days):
+        wh.replace(hist_name, hist.build_history(events, dim.key, dim.attributes, snaps))
+        return
+    is_changed = F.col("batch_date").cast("string").isin(days)
+    withdrawn = before.where(is_changed).select(dim.key)
+    merged = hist.merge_batches(history, events.where(~is_changed), new_events, snaps, new_snaps, dim.key, dim.attributes, also=withdrawn)
     wh.replace(hist_name, merged)
-    advance(wh, table, top)
+
+
+def _staged_names(table: str) -> tuple[str, str]:
+    return f"{table}_events", f"{table}_snapshots"
 
 
 def seed(wh: Warehouse, inputs: Inputs) -> None:
     meta = wh.meta()
+    meta.setdefault("arrived", {})
     if "watermarks" not in meta:
         rows = inputs.load_meta.groupBy("schema_name", "table_name").agg(F.max("max_update_dt").alias("m")).collect()
         meta["watermarks"] = {r["table_name"]: r["m"].strftime(TS_FORMAT) for r in rows if r["m"] is not None}
         meta["schemas"] = {r["table_name"]: r["schema_name"] for r in rows}
 
 
-def day_report(wh: Warehouse, d: date, state: dict | None = None) -> DataFrame:
-    """The report rows of D computed on the warehouse state (pending when ``state`` is given)."""
+def _state_at(wh: Warehouse, state: dict, d: date) -> dict[str, DataFrame]:
+    """The histories, by input, from what is dated up to ``d``: the stored ones unless something later is loaded."""
+    arrived = state["meta"]["arrived"]
+    dl = F.lit(d).cast("date")
+    found = {}
+    for table, (hist_name, dim) in DIMENSION_TABLES.items():
+        if max([*arrived.get(table, {}), *arrived.get(f"{table}_keys", {})], default="") <= d.isoformat():
+            found[table] = wh.read(hist_name, state)
+        else:
+            events, snaps = (wh.read(name, state) for name in _staged_names(table))
+            found[table] = hist.build_history(events, dim.key, dim.attributes, snaps, upto=dl)
+    if max(arrived["terminal_sheet"], default="") <= d.isoformat():
+        found["terminal_sheet"] = wh.read(TERMINALS_HISTORY, state)
+    else:
+        found["terminal_sheet"] = _terminal_versions(wh.read(TERMINAL_STAGE, state).where(F.col("file_day") <= dl))
+    return found
+
+
+def rule_hits(wh: Warehouse, dates: tuple[date, date], upto: date, stamp: datetime, state: dict | None = None) -> DataFrame:
+    """Report rows of ``dates`` from what the warehouse holds of files, extracts and snapshots dated up to ``upto``."""
     st = state or wh.state()
-    fact = wh.read(FACT, st).where(F.col("trans_day").between(F.lit(d - timedelta(days=1)), F.lit(d)))
-    fact = fact.drop("trans_day", "file_date")
-    clients, accounts, cards = (wh.read(DIMENSION_TABLES[t][0], st) for t in (CLIENTS.table_name, ACCOUNTS.table_name, CARDS.table_name))
-    terminals = wh.read(TERMINALS_HISTORY, st)
-    blacklist = wh.read(BLACKLIST, st)
+    dl = F.lit(upto).cast("date")
+    fact = wh.read(FACT, st).where(F.col("trans_day").between(F.lit(dates[0] - timedelta(days=1)), F.lit(dates[1])))
+    fact = fact.where(F.col("file_date") <= dl).select(*transactions.FACT_COLUMNS, "file_name")
+    tables = _state_at(wh, st, upto)
+    clients, accounts, cards = (tables[dim.table_name] for dim in (CLIENTS, ACCOUNTS, CARDS))
+    blacklist = wh.read(BLACKLIST, st).where(F.col("file_date") <= dl)
     owners = owner_intervals(cards, accounts, clients)
-    stamp = datetime.combine(d + timedelta(days=1), datetime.min.time())
-    return fraud.report(
-        fact, owners, sheets.earliest_entry(blacklist), terminals, cards, accounts, clients, stamp, (d, d)
-    )
+    return fraud.report(fact, owners, sheets.earliest_entry(blacklist), tables["terminal_sheet"], cards, accounts, clients, stamp, dates)
+
+
+def day_report(wh: Warehouse, d: date, state: dict | None = None) -> DataFrame:
+    """The report rows of D from what is dated up to D (in the pending state when ``state`` is given)."""
+    return rule_hits(wh, (d, d), d, datetime.combine(d + timedelta(days=1), datetime.min.time()), state)
 
 
 def run_day(spark: SparkSession, wh: Warehouse, inputs: Inputs, d: date) -> DataFrame:
-    """Loads business day ``d`` into the warehouse and publishes it; returns the day's report.
+    """Loads what arrived for business day ``d`` and before into the warehouse and publishes it; returns the day's report.
 
-    A day that has been published already stays as it is: its report rests on what had arrived by then.
-    Late data reaches it through :func:`cardwatch.plans.reports.fraud_late_rescan`.
+    A day that has been published already stays as it is: its report rests on what had arrived by then. Rows
+    that arrive later are loaded by the next day that runs, in whatever order days run, and reach the reports
+    of past days through :func:`cardwatch.plans.reports.fraud_late_rescan`.
     """
     wh.begin()
     if d.isoformat() in wh.pending["tables"].get(REPORT, {}).get("days", {}):
         return read_report(wh, [d])
     seed(wh, inputs)
-    wh.meta().setdefault("loaded_days", {})
     # The loads touch different tables, so they run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=3 + len(DIMENSION_TABLES)) as pool:
-        file_loads = [pool.submit(f, wh, inputs, d) for f in (_load_transactions, load_terminals, load_blacklist)]
-        dim_loads = [pool.submit(_load_dimension, wh, inputs, d, t) for t in DIMENSION_TABLES]
-        names = [n for f in file_loads for n in f.result()]
-        for f in dim_loads:
+        loads = [pool.submit(f, wh, inputs, d) for f in (_load_transactions, load_terminals, load_blacklist)]
+        loads += [pool.submit(_load_dimension, wh, inputs, d, t) for t in DIMENSION_TABLES]
+        for f in loads:
             f.result()
-    txn_days = [n for n in names if n.startswith("transactions_")]
-    if txn_days:
-        last = max(datetime.strptime(n[len("transactions_"):][:8], "%d%m%Y") for n in txn_days)
-        advance(wh, "txn_file_lines", last)
-    wh.mark_consumed(names)
     report = day_report(wh, d, wh.pending).withColumn("event_day", F.to_date("event_dt"))
     wh.replace_days(REPORT, report, "event_day", [d.isoformat()], sort_col="event_dt")
-    wh.meta()["business_date"] = d.isoformat()
+    wh.meta()["business_date"] = max(d.isoformat(), wh.meta().get("business_date", ""))
     wh.publish()
     return read_report(wh, [d])
 
@@ -255,6 +278,22 @@ def watermarks(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "schema_name string, table_name string, max_update_dt timestamp_ntz")
 
 
+def load_delivered_files(spark: SparkSession, wh: Warehouse, tables: Inputs, folder: str, archive: str, d: date) -> DataFrame:
+    """:func:`run_day` on the text files and workbooks that lie in ``folder``; the database extracts come from ``tables``.
+
+    Files that are loaded are moved to ``archive`` once the day is published, with ``.blackup`` after their name. If
+    the run fails before that, they are found to be loaded already by the next one, which then moves them. A file that
+    arrives during the run waits for the next.
+    """
+    files = DeliveredFiles(tables, folder, d)
+    wh.begin()
+    is_new = d.isoformat() not in wh.pending["tables"].get(REPORT, {}).get("days", {})
+    report = run_day(spark, wh, files, d)
+    if is_new:
+        files.move_to(f"{archive.rstrip('/')}/{wh.state()['seq']}")
+    return report
+
+
 def daily_load(spark: SparkSession, folder: str, business_date: date = DEFAULT_DAY, root: str | None = None) -> DataFrame:
     """Runs business date D on a warehouse (a fresh one under the checkpoint folder by default):
     on an empty warehouse the run catches up on everything that arrived by D."""

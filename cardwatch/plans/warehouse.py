@@ -2,8 +2,8 @@
 
 Every write goes to a new directory ``<root>/<table>/v=<run>/``; nothing is updated or deleted in
 place. A run ends by writing one commit record, ``<root>/_commits/seq=<n>/``, that names the
-directories making up each table, the report's directory per event date, the input files already
-consumed, the watermarks and the last business date loaded. Readers use the newest complete
+directories making up each table (by day where it is kept by day), what has been loaded of each input,
+the watermarks and the last business date loaded. Readers use the newest complete
 record, so a run that fails before its commit leaves the previous state in force. All I/O goes
 through Spark, so the root may be any file system the cluster can reach.
 """
@@ -51,7 +51,7 @@ class Warehouse:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 rows = []
-            self._state = json.loads(rows[0]["value"]) if rows else {"seq": 0, "tables": {}, "consumed": [], "meta": {}}
+            self._state = json.loads(rows[0]["value"]) if rows else {"seq": 0, "tables": {}, "meta": {}}
         return self._state
 
     def begin(self) -> dict:
@@ -84,7 +84,7 @@ class Warehouse:
             return None
         schema = StructType.fromJson(json.loads(st["schema"]))
         if st.get("days") is not None:
-            paths = [p for p in st["days"].values() if p]
+            paths = [p for own in st["days"].values() for p in own]
         else:
             paths = list(st["paths"])
         if not paths:
@@ -111,11 +111,21 @@ class Warehouse:
         self.pending["tables"][table] = {"schema": df.schema.json(), "paths": [path]}
 
     def append(self, table: str, df: DataFrame, partition_col: str | None = None) -> None:
-        """Stages rows appended to ``table`` (a new directory added to its list)."""
+        """Stages rows appended to ``table``: new directories added to its list, or to those of their days."""
         path = self._new_dir(table)
         self._write(df, path, partition_col)
-        entry = self.pending["tables"].setdefault(table, {"schema": df.schema.json(), "paths": []})
-        entry["paths"].append(path)
+        entry = self.pending["tables"].setdefault(table, {"schema": df.schema.json()})
+        if partition_col:
+            for d in self._days_in(path, partition_col):
+                entry.setdefault("days", {}).setdefault(d, []).append(f"{path}/{partition_col}={d}")
+            entry.setdefault("days", {})
+        else:
+            entry.setdefault("paths", []).append(path)
+
+    def _days_in(self, path: str, day_col: str) -> set[str]:
+        if not _has_files(self.spark, path):
+            return set()
+        return {str(r[0]) for r in self.spark.read.option("basePath", path).parquet(path).select(day_col).distinct().collect()}
 
     def replace_days(self, table: str, df: DataFrame, day_col: str, days: list[str] | None, sort_col: str | None = None) -> None:
         """Stages new rows for the given days of a day-partitioned table, replacing those days.
@@ -126,25 +136,17 @@ class Warehouse:
         path = self._new_dir(table)
         self._write(df, path, day_col, sort_col)
         entry = self.pending["tables"].setdefault(table, {"schema": df.schema.json(), "days": {}})
-        present = {
-            str(r[0]) for r in self.spark.read.option("basePath", path).parquet(path).select(day_col).distinct().collect()
-        } if _has_files(self.spark, path) else set()
+        present = self._days_in(path, day_col)
         if days is None:
             entry["days"], days = {}, sorted(present)
         for d in days:
-            entry["days"][d] = f"{path}/{day_col}={d}" if d in present else None
+            entry["days"][d] = [f"{path}/{day_col}={d}"] if d in present else []
 
     # -- run metadata ---------------------------------------------------------------------------
 
     def meta(self) -> dict:
         return self.pending.setdefault("meta", {})
 
-    def consumed(self) -> set[str]:
-        return set(self.pending.get("consumed", []))
-
-    def mark_consumed(self, names) -> None:
-        self.pending["consumed"] = sorted(set(self.pending.get("consumed", [])) | set(names))
-
 
 def stored(spark: SparkSession, table: str, df: DataFrame, root: str | None = None) -> DataFrame:
     """Publishes ``df`` as the new version of ``table`` and returns the stored rows.

@@ -109,3 +109,20 @@ def test_write_report_replaces_only_chosen_dates(spark, sf_small):
     assert Counter({k: v for k, v in after.items() if not inside(k)}) == Counter({k: v for k, v in before.items() if not inside(k)})
     assert all(k[5] == reports.DEFAULT_REWRITE_DT for k in after if inside(k))
     assert sum(v for k, v in after.items() if inside(k) and k[4] == "1") == sum(fresh.values())
+
+
+def test_late_parts_corrections_and_days_out_of_order(spark, sf_small, warehouse):
+    """The first run meets a part of every input and a wrong extract; the second must end with the tables of a full build."""
+    whole, part = Inputs(spark, sf_small), Inputs(spark, sf_small)
+    for name in ("card_transactions", "txn_file_lines", "client_feed", "card_feed", "source_keys", "terminal_sheet", "blacklist_sheet"):
+        table = getattr(whole, name)
+        part._opened[name] = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(3)) > 0)
+    part._opened["account_feed"] = whole.account_feed.withColumn("client", F.concat(F.lit("wrong"), F.substring("client", 1, 5)))
+    daily.run_day(spark, warehouse, part, date(2024, 3, 30))
+    assert rows(daily.run_day(spark, warehouse, whole, date(2024, 3, 31))) == rows(direct_report(spark, sf_small, date(2024, 3, 31)))
+    full = Warehouse(spark, scratch_folder(spark, "test-warehouse"))
+    daily.run_day(spark, full, whole, date(2024, 3, 31))
+    for name in (daily.FACT, daily.BLACKLIST, daily.TERMINALS_HISTORY, *(table for table, _ in daily.DIMENSION_TABLES.values())):
+        assert rows(warehouse.read(name)) == rows(full.read(name)), name
+    assert rows(daily.run_day(spark, full, whole, date(2024, 3, 26))) == rows(direct_report(spark, sf_small, date(2024, 3, 26)))
+    assert full.state()["meta"]["business_date"] == "2024-03-31"
