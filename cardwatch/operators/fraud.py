@@ -70,12 +70,11 @@ def expiry_flags(chained: DataFrame) -> DataFrame:
     ).withColumn("account_expired", F.coalesce(F.col("valid_to").cast("timestamp_ntz") <= F.col("trans_date"), F.lit(False)))
 
 
-def document_hits(
-    txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, report_dt: datetime, dates=None
-) -> DataFrame:
-    """Rules 1 and 2 from one pass over the transactions and their owners.
+def checked_documents(txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, dates=None) -> DataFrame:
+    """Hits of rules 1 and 2, whose number is ``rule``, from one pass over the transactions and their owners.
 
-    ``blacklist_first`` holds one row per passport with its earliest entry date.
+    ``passport_expired``, ``account_expired`` and ``blacklisted`` tell why. ``blacklist_first`` holds one row
+    per passport with its earliest entry date.
     """
     s = successful(txns).where(in_dates(F.col("trans_date"), dates))
     chained = expiry_flags(join_owner_chain(s, owners))
@@ -85,8 +84,14 @@ def document_hits(
     rules = F.array(
         F.when(F.col("passport_expired") | listed, F.lit("1")), F.when(F.col("account_expired") | F.col("passport_expired"), F.lit("2"))
     )
-    hits = looked.withColumn("rule", F.explode(F.array_compact(rules)))
-    return project_report(hits, F.col("rule"), report_dt)
+    return looked.withColumn("blacklisted", listed).withColumn("rule", F.explode(F.array_compact(rules)))
+
+
+def document_hits(
+    txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, report_dt: datetime, dates=None
+) -> DataFrame:
+    """Rules 1 and 2 together."""
+    return project_report(checked_documents(txns, owners, blacklist_first, dates), F.col("rule"), report_dt)
 
 
 def passport_hits(
@@ -113,7 +118,8 @@ def city_window(txns: DataFrame, terminals: DataFrame, exact_count: bool, dates=
     """Per successful card transaction, the cities its card touched in ``[t - 1 h, t]``.
 
     With ``exact_count`` adds ``cities`` (distinct non-NULL cities); otherwise ``hop`` (more than
-    one), which needs only a running min and max.
+    one), which needs only a running min and max, and ``touched``, the cities themselves, which costs
+    nothing where it isn't used.
     """
     s = with_city(txns.where(in_dates(F.col("trans_date"), dates, CITY_LOOKBACK_SECONDS)), terminals)
     s = s.withColumn("_card", strip_ws(F.col("card_num")))
@@ -123,15 +129,20 @@ def city_window(txns: DataFrame, terminals: DataFrame, exact_count: bool, dates=
         b = b.withColumn("cities", F.size(F.collect_set("terminal_city").over(w)).cast("bigint"))
     else:
         b = b.withColumn("hop", F.min("terminal_city").over(w) != F.max("terminal_city").over(w))
+        b = b.withColumn("touched", F.sort_array(F.collect_set("terminal_city").over(w)))
     out = b.where(F.col(seq.OWN) & in_dates(F.col("trans_date"), dates))
     return out.drop(seq.OWN, seq.BUCKET, seq.SECS, "_card")
 
 
+def city_hops(txns: DataFrame, terminals: DataFrame, dates=None) -> DataFrame:
+    """Transactions that meet rule 3, whoever owns the card."""
+    w = city_window(txns, terminals, exact_count=False, dates=dates)
+    return w.where(F.coalesce(F.col("hop"), F.lit(False))).drop("hop", "terminal_city")
+
+
 def city_hop_hits(txns: DataFrame, terminals: DataFrame, owners: DataFrame, report_dt: datetime, dates=None) -> DataFrame:
     """Rule 3: hits without an owner chain at their time are dropped."""
-    w = city_window(txns, terminals, exact_count=False, dates=dates)
-    hits = w.where(F.coalesce(F.col("hop"), F.lit(False))).drop("hop", "terminal_city")
-    return project_report(join_owner_chain(hits, owners), "3", report_dt)
+    return project_report(join_owner_chain(city_hops(txns, terminals, dates), owners), "3", report_dt)
 
 
 def placed(txns: DataFrame, cards: DataFrame) -> DataFrame:
@@ -143,11 +154,16 @@ def placed(txns: DataFrame, cards: DataFrame) -> DataFrame:
 
 def probing_candidates(txns: DataFrame, cards: DataFrame, dates=None) -> DataFrame:
     """Per placed transaction: the three before it on the account (within the window margin)."""
-    p = placed(txns.where(in_dates(F.col("trans_date"), dates, PROBE_WINDOW_SECONDS)), cards)
+    return with_attempts_before(placed(txns.where(in_dates(F.col("trans_date"), dates, PROBE_WINDOW_SECONDS)), cards), dates)
+
+
+def with_attempts_before(p: DataFrame, dates=None) -> DataFrame:
+    """The results, amounts and ids of the three transactions before each one of the same ``account_num``."""
     b = seq.with_lookback(p, "account_num", "trans_date", PROBE_WINDOW_SECONDS, PROBE_BUCKET_SECONDS)
     w = seq.ordered_window("account_num", ["trans_date", "trans_id"])
     for k in (1, 2, 3):
         b = b.withColumn(f"r{k}", F.lag("oper_result", k).over(w)).withColumn(f"a{k}", F.lag("amt", k).over(w))
+        b = b.withColumn(f"id{k}", F.lag("trans_id", k).over(w))
     b = b.withColumn("first_dt", F.lag("trans_date", 3).over(w))
     return b.where(F.col(seq.OWN) & in_dates(F.col("trans_date"), dates)).drop(seq.OWN, seq.BUCKET, seq.SECS)
 
@@ -180,6 +196,30 @@ def probing_hits(
     return project_report(with_client, "4", report_dt)
 
 
+def hit_evidence(
+    txns: DataFrame, owners: DataFrame, blacklist_first: DataFrame, terminals: DataFrame, cards: DataFrame, dates=None
+) -> DataFrame:
+    """``trans_id, event_type``, the transaction and ``evidence``: what made each rule report it.
+
+    Rules 1 and 2 name the documents that were invalid, rule 3 the cities within the hour, rule 4 the ids of the
+    three rejected attempts, earliest first.
+    """
+    own = ["trans_date", "card_num", "amt", "terminal"]
+
+    def shown(hits: DataFrame, rule: F.Column, evidence: F.Column) -> DataFrame:
+        return hits.select("trans_id", rule.alias("event_type"), *own, evidence.alias("evidence"))
+
+    def named(*flags: str) -> F.Column:
+        return F.array_compact(F.array(*[F.when(F.col(flag), F.lit(flag)) for flag in flags]))
+
+    documents = checked_documents(txns, owners, blacklist_first, dates)
+    why = F.when(F.col("rule") == "1", named("blacklisted", "passport_expired")).otherwise(named("account_expired", "passport_expired"))
+    hops = join_owner_chain(city_hops(txns, terminals, dates), owners)
+    probes = probing_candidates(txns, cards, dates).where(probing_condition())
+    found = shown(documents, F.col("rule"), why).unionByName(shown(hops, F.lit("3"), F.col("touched")))
+    return found.unionByName(shown(probes, F.lit("4"), F.array("id3", "id2", "id1")))
+
+
 def report(
     txns: DataFrame,
     owners: DataFrame,

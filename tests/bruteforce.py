@@ -172,9 +172,10 @@ def report_row(t, cl, event_type, report_dt):
     )
 
 
-def rules(txns, cards, accounts, clients, terminals, blacklist, report_dt):
-    """All four rules over all dates: a list of report tuples."""
+def rules(txns, cards, accounts, clients, terminals, blacklist, report_dt, show=None):
+    """All four rules over all dates: a list of report tuples, or of what ``show`` makes of each hit and its evidence."""
     out = []
+    show = show or (lambda t, cl, rule, why: report_row(t, cl, rule, report_dt))
     first_entry = {}
     for p, e in blacklist:
         first_entry[p] = min(e, first_entry.get(p, e))
@@ -191,9 +192,9 @@ def rules(txns, cards, accounts, clients, terminals, blacklist, report_dt):
         e = first_entry.get(strip(cl["passport_num"]))
         listed = e is not None and midnight(e) <= ts
         if pexp or listed:
-            out.append(report_row(t, cl, "1", report_dt))
+            out.append(show(t, cl, "1", ["blacklisted"] * listed + ["passport_expired"] * pexp))
         if aexp or pexp:
-            out.append(report_row(t, cl, "2", report_dt))
+            out.append(show(t, cl, "2", ["account_expired"] * aexp + ["passport_expired"] * pexp))
     # rule 3
     by_card = defaultdict(list)
     for t in txns:
@@ -206,7 +207,7 @@ def rules(txns, cards, accounts, clients, terminals, blacklist, report_dt):
             if len(cities) > 1:
                 o = owner(cards, accounts, clients, t)
                 if o is not None:
-                    out.append(report_row(t, o[2], "3", report_dt))
+                    out.append(show(t, o[2], "3", sorted(cities)))
     # rule 4
     by_acc = defaultdict(list)
     for t in txns:
@@ -228,5 +229,52 @@ def rules(txns, cards, accounts, clients, terminals, blacklist, report_dt):
                 continue
             a = live_at(accounts, acc, t["trans_date"])
             cl = live_at(clients, strip(a["client"]), t["trans_date"]) if a else None
-            out.append(report_row(t, cl, "4", report_dt))
+            out.append(show(t, cl, "4", [p["trans_id"] for p in (p3, p2, p1)]))
+    return out
+
+
+def original_hits(txns, cards, accounts, clients, terminals, blacklist):
+    """``(trans_id, rule)`` when any client version, any live account version and a live card version may match."""
+    listed = defaultdict(list)
+    for p, e in blacklist:
+        listed[p].append(e)
+    combos = defaultdict(list)
+    for number, versions in cards.items():
+        for c in versions:
+            for a in accounts.get(c["account_num"], []):
+                if c["deleted_flg"] == a["deleted_flg"] == "N":
+                    combos[number] += [(c, a, cl) for cl in clients.get(strip(a["client"]), [])]
+    out, by_card = set(), defaultdict(list)
+    for t in txns:
+        if t["oper_result"] == "SUCCESS" and t["card_num"] is not None:
+            term = live_at(terminals, t["terminal"], t["trans_date"]) if t["terminal"] else None
+            by_card[strip(t["card_num"])].append((t, term["terminal_city"] if term else None))
+    for number, rows in by_card.items():
+        for t, _ in rows:
+            ts = t["trans_date"]
+            over = lambda d: d is not None and midnight(d) <= ts
+            cities = {c for u, c in rows if c is not None and timedelta(0) <= ts - u["trans_date"] <= timedelta(hours=1)}
+            for c, a, cl in combos[number]:
+                expired = over(cl["passport_valid_to"])
+                if expired or any(over(e) for e in listed[strip(cl["passport_num"])]):
+                    out.add((t["trans_id"], "1"))
+                if valid(c, ts) and (expired or over(a["valid_to"])):
+                    out.add((t["trans_id"], "2"))
+                if valid(c, ts) and len(cities) > 1:
+                    out.add((t["trans_id"], "3"))
+    for day in {t["trans_date"].date() for t in txns}:
+        by_account = defaultdict(list)
+        for t in txns:
+            if midnight(day) - timedelta(minutes=20) <= t["trans_date"] < midnight(day) + timedelta(days=1):
+                at = [c for c in cards.get(strip(t["card_num"]), []) if valid(c, midnight(day))]
+                if at:
+                    by_account[at[0]["account_num"]].append(t)
+        for rows in by_account.values():
+            rows.sort(key=lambda r: (r["trans_date"], r["trans_id"]))
+            for *three, t in zip(rows, rows[1:], rows[2:], rows[3:]):
+                amounts = [r["amt"] for r in (*three, t)]
+                falling = None not in amounts and all(a > b for a, b in zip(amounts, amounts[1:]))
+                rejected = all(r["oper_result"] == "REJECT" for r in three) and t["oper_result"] == "SUCCESS"
+                if falling and rejected and t["trans_date"].date() == day and t["trans_date"] < three[0]["trans_date"] + timedelta(minutes=20):
+                    out.add((t["trans_id"], "4"))
     return out

@@ -20,8 +20,8 @@ from cardwatch.operators.temporal import owner_intervals
 from cardwatch.tables import Inputs
 
 
-def direct_report(spark, folder, d: date):
-    """The day's report computed straight from the inputs that arrived by ``d``."""
+def direct_report(spark, folder, d: date, day: date | None = None):
+    """The report of ``d``, or of ``day`` before it, computed straight from the inputs that arrived by ``d``."""
     inputs = Inputs(spark, folder)
     dl = F.lit(d).cast("date")
     facts = inputs.card_transactions.where(file_date_of(F.col("file_name")) <= dl)
@@ -34,7 +34,7 @@ def direct_report(spark, folder, d: date):
     terminals = terminal_history(inputs.terminal_sheet, d)
     stamp = datetime.combine(d + timedelta(days=1), datetime.min.time())
     return fraud.report(
-        txns, owner_intervals(cards, accounts, clients), blacklist, terminals, cards, accounts, clients, stamp, (d, d)
+        txns, owner_intervals(cards, accounts, clients), blacklist, terminals, cards, accounts, clients, stamp, (day or d, day or d)
     )
 
 
