@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import file_date_of, file_name_of
 from cardwatch.operators import fraud
-from cardwatch.plans import daily
+from cardwatch.plans import daily, ingest
 from cardwatch.plans.model import dimension_history, terminal_history
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import scratch_folder
@@ -96,6 +96,14 @@ def test_watermarks_advance(spark, sf_small, warehouse):
     assert marks["account_feed"] > datetime(1900, 1, 1)
 
 
+def test_published_watermarks_never_move_back(spark, sf_small, warehouse):
+    late = set(map(tuple, ingest.watermark_advance(spark, sf_small, date(2024, 3, 31), warehouse.root).collect()))
+    early = ingest.watermark_advance(spark, sf_small, date(2024, 3, 5))
+    assert late != set(map(tuple, early.collect()))
+    ingest.watermark_advance(spark, sf_small, date(2024, 3, 5), warehouse.root)
+    assert set(map(tuple, daily.watermarks(Warehouse(spark, warehouse.root)).collect())) == late and len(late) == 6
+
+
 def test_write_report_replaces_only_chosen_dates(spark, sf_small):
     from cardwatch.plans import reports
 
