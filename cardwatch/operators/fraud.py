@@ -175,25 +175,29 @@ def probing_condition() -> F.Column:
     return F.coalesce((F.col("oper_result") == SUCCESS) & rejects & falling & quick, F.lit(False))
 
 
-def probing_hits(
-    txns: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, report_dt: datetime, dates=None
-) -> DataFrame:
-    """Rule 4. The client comes from the account's live version and that client's live version at
-    the success; a hit without them is reported with NULL client columns."""
-    hits = probing_candidates(txns, cards, dates).where(probing_condition()).select("trans_id", "trans_date", "account_num")
+def owned_probes(txns: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, dates=None) -> DataFrame:
+    """Transactions that meet rule 4 with their client: that of the account's live version, and its own live
+    version, at the success. One without them has NULL client columns."""
+    hits = probing_candidates(txns, cards, dates).where(probing_condition()).select("trans_id", "trans_date", "amt", "account_num")
     with_acc = join_event_time(
         hits, live(accounts), F.col("account_num"), "account_num", "trans_date", ["client"], how="left"
     )
-    with_client = join_event_time(
+    return join_event_time(
         with_acc,
         live(clients),
         strip_ws(F.col("client")),
         "client_id",
         "trans_date",
-        ["passport_num", "last_name", "first_name", "patronymic", "phone"],
+        ["client_id", "passport_num", "last_name", "first_name", "patronymic", "phone"],
         how="left",
     )
-    return project_report(with_client, "4", report_dt)
+
+
+def probing_hits(
+    txns: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, report_dt: datetime, dates=None
+) -> DataFrame:
+    """Rule 4: a hit without a client is reported too."""
+    return project_report(owned_probes(txns, cards, accounts, clients, dates), "4", report_dt)
 
 
 def hit_evidence(
