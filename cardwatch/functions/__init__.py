@@ -4,7 +4,6 @@ from cardwatch.functions.expressions import (
     OPEN_END,
     START_DT,
     blank_to_null,
-    changed,
     clean_text,
     date_start,
     epoch_seconds,
@@ -13,7 +12,6 @@ from cardwatch.functions.expressions import (
     file_name_of,
     full_name,
     ntz,
-    one_second_before,
     strip_ws,
 )
 
@@ -21,7 +19,6 @@ __all__ = [
     "OPEN_END",
     "START_DT",
     "blank_to_null",
-    "changed",
     "clean_text",
     "date_start",
     "epoch_seconds",
@@ -30,6 +27,5 @@ __all__ = [
     "file_name_of",
     "full_name",
     "ntz",
-    "one_second_before",
     "strip_ws",
 ]

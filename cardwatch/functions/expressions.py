@@ -28,21 +28,11 @@ def ntz(value: datetime | date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def as_date(value: date | str) -> Column:
-    """A ``date`` literal."""
-    text = value.isoformat() if isinstance(value, date) else str(value)
-    return F.lit(text).cast("date")
-
-
 def date_start(c: Column) -> Column:
     """Midnight of a date, as ``timestamp_ntz``."""
     return c.cast("timestamp_ntz")
 
 
-def one_second_before(c: Column) -> Column:
-    return c - F.expr("INTERVAL 1 SECOND")
-
-
 def epoch_seconds(c: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, independent of the session zone."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
@@ -85,11 +75,6 @@ def file_date_of(name: Column) -> Column:
     return F.try_to_date(blank_to_null(digits), "ddMMyyyy")
 
 
-def changed(new: list[Column], old: list[Column]) -> Column:
-    """True when any column differs; NULL against a value is a change, NULL against NULL is not."""
-    return ~F.struct(*new).eqNullSafe(F.struct(*old))
-
-
 def equals_all(**pairs) -> Column:
     """A conjunction of ``column = value`` for every pair (true when no pair is given)."""
     cond = F.lit(True)

@@ -14,9 +14,8 @@ Vocabulary:
   the next starts; the last one is open (9999-12-31 00:00:00). Deletions carry ``deleted_flg = 'Y'``
   and repeat the attributes of the version they close.
 
-All work is partitioned by key. The only per-key collections are bounded by the number of snapshot
-dates (never by the number of rows), and repeated extract rows are combined map-side before any
-shuffle, so a key with very many rows does not land whole on one task.
+All work is partitioned by key, so the events of one key meet in one task. The only per-key collections are
+bounded by the number of batch and snapshot dates, never by the number of rows.
 """
 
 from __future__ import annotations

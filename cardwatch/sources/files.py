@@ -35,12 +35,6 @@ def scan_glob(paths: DataFrame, path_col: str = "file_path") -> DataFrame:
     )
 
 
-def with_file_date(df: DataFrame, path_col: str, name_col: str = "file_name", date_col: str = "file_date") -> DataFrame:
-    """Adds the file name (last path part) and its business date."""
-    name = file_name_of(F.col(path_col))
-    return df.withColumn(name_col, name).withColumn(date_col, file_date_of(F.col(name_col)))
-
-
 def scan_file_date(names: DataFrame, name_col: str = "file_name") -> DataFrame:
     """One row per distinct file name with the date in it (NULL if the digits are no real date)."""
     return (
