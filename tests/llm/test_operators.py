@@ -103,7 +103,7 @@ def test_passages_are_found_and_cut(docs, rows, none):
 
 
 def test_passages_that_the_first_document_of_a_phrase_lacks(spark, monkeypatch):
-    monkeypatch.setattr(passages, "BLOCK_DOCUMENTS", 1)
+    monkeypatch.setattr(passages, "FOLLOWERS", 1)
     rows = []
     for k in range(20):
         shared = prose(52)
