@@ -2,12 +2,13 @@
 
 A sequence may hold so many tokens, so many segments and so many tokens that bear loss. Each example
 is a vector of these three demands, and the next one placed is the one whose demand has the largest
-dot product with the room that the sequence has left: it uses most of what is plentiful. Where no whole
+dot product with the room that the sequence has left: it uses most of what is plentiful. Every example is one
+segment, so that limit doesn't tell them apart; it bounds how much short ones can fill. Where no whole
 example fits any more, the head of the largest is cut off to close the gap.
 
 Every task packs the documents of its own partition, a bounded pool at a time, so no data is shuffled
-and a lost task is simply packed again. The last documents of a task go to sequences whose lengths are
-powers of two, which need no padding either.
+and a lost task is simply packed again. The last documents of a task, and texts so short that as many as may
+share a sequence don't fill it, go to sequences whose lengths are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
@@ -87,6 +88,8 @@ class _Packer:
         start, size, prompt = self.start[:n], self.size[:n], self.prompt[:n]
         demand = size - start
         loss_demand = self._loss(start, prompt, size)
+        if self.cut and (most := int(np.sort(demand)[-limits.segments :].sum())) < tokens:
+            tokens = 1 << (most.bit_length() - 1)
         room, segments, loss = tokens, limits.segments, limits.loss_tokens
         while room and segments:
             fits = (demand > 0) & (demand <= room) & (loss_demand <= loss)
@@ -94,10 +97,13 @@ class _Packer:
             i = int(np.argmax(np.where(fits, score, -1.0)))
             length = int(demand[i])
             if not fits[i]:
-                i = int(np.argmax(demand))
-                length = self._room_for(i, room, loss) if self.cut and demand[i] > 0 else 0
-                if length <= 0:
-                    break
+                length = 0
+            if self.cut and (segments == 1 or not length):  # the head of the largest may fill more
+                largest = int(np.argmax(demand))
+                if (part := self._room_for(largest, room, loss)) > length:
+                    i, length = largest, part
+            if not length:
+                break
             loss -= self._place(i, length, tokens - room)
             room -= length
             segments -= 1

@@ -189,6 +189,25 @@ def test_prompts_bear_no_loss_and_whole_examples_stay_whole(spark):
     assert len(pieces) == 30 and (pieces.length == pieces.doc_tokens).all() and (pieces.loss_tokens < pieces.length).all()
 
 
+def sequences(pieces):
+    """Tokens, segments and loss-bearing tokens of each sequence."""
+    return [tuple(r) for r in pieces.groupBy("sequence_id").agg(F.sum("length"), F.count("*"), F.sum("loss_tokens")).drop("sequence_id").collect()]
+
+
+def test_short_texts_need_no_padding(spark):
+    short = spark.createDataFrame([(i, prose(1 + i % 4)) for i in range(6000)], "doc_id long, text string").repartition(2)
+    pieces = packing.pack_documents(short, packing.Limits(2048, 64, 2048)).cache()
+    assert all(n & (n - 1) == 0 and k <= 64 for n, k, _ in sequences(pieces))
+    assert pieces.groupBy("doc_id").agg((F.sum("length") == F.first("doc_tokens")).alias("whole")).where("whole").count() == 6000
+
+
+def test_each_limit_is_reached_and_kept(spark):
+    rows = [(i, prose(1 + i % 5 * 12), prose(i % 3 * 25)) for i in range(900)]
+    asked = spark.createDataFrame(rows, "doc_id long, text string, question string").coalesce(1)
+    found = sequences(packing.pack_documents(asked, packing.Limits(512, 8, 200), prompt="question"))
+    assert [max(x) for x in zip(*found)] == [512, 8, 200]
+
+
 def test_token_files_round_trip(spark, docs, rows, none):
     path = scratch_folder(spark, "test-ids")
     idfiles.write_token_files(docs, path)
