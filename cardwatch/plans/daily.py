@@ -313,3 +313,29 @@ def month_replay(
         wh = Warehouse(spark, wh.root)
         d += timedelta(days=1)
     return read_report(wh)
+
+
+#: Tables that :func:`warehouse_compaction` reports, by the name it gives them.
+COMPACTED = {
+    "transactions": FACT,
+    "blacklist": BLACKLIST,
+    **{name: name for name, _ in DIMENSION_TABLES.values()},
+    TERMINALS_HISTORY: TERMINALS_HISTORY,
+    "report": REPORT,
+}
+
+
+def warehouse_compaction(spark: SparkSession, folder: str, days: tuple[date, date] = MONTH, root: str | None = None) -> DataFrame:
+    """Merges the small files that a daily load of ``days`` leaves, and drops the versions that it superseded.
+
+    Returns ``table_name, row_count, files_before, files_after``; the content of the tables doesn't change.
+    """
+    wh = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    inputs = Inputs(spark, folder)
+    for n in range((days[1] - days[0]).days + 1):
+        run_day(spark, wh, inputs, days[0] + timedelta(days=n))
+    before = {table: wh.file_count(table) for table in COMPACTED.values()}
+    wh.compact()
+    wh.drop_superseded()
+    rows = [(name, wh.read(table).count(), before[table], wh.file_count(table)) for name, table in COMPACTED.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count long, files_before long, files_after long")

@@ -6,6 +6,9 @@ directories making up each table (by day where it is kept by day), what has been
 the watermarks and the last business date loaded. Readers use the newest complete
 record, so a run that fails before its commit leaves the previous state in force. All I/O goes
 through Spark, so the root may be any file system the cluster can reach.
+
+Nightly runs leave many small files. :meth:`Warehouse.compact` writes each table anew into few, and
+:meth:`Warehouse.drop_superseded` then deletes the versions that no longer count.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ class Warehouse:
         self._state: dict | None = None
         self.run_id = uuid.uuid4().hex[:12]
         self.pending: dict = {}
+        self._made: set[str] = set()
 
     # -- commit records ------------------------------------------------------------------------
 
@@ -72,7 +76,9 @@ class Warehouse:
     # -- tables ---------------------------------------------------------------------------------
 
     def _new_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/{VERSION_COL}={self.run_id}-{uuid.uuid4().hex[:6]}"
+        path = f"{self.root}/{table}/{VERSION_COL}={self.run_id}-{uuid.uuid4().hex[:6]}"
+        self._made.add(path)
+        return path
 
     def has(self, table: str) -> bool:
         """Whether ``table`` exists in the run's working state (or the published one outside a run)."""
@@ -142,6 +148,41 @@ class Warehouse:
         for d in days:
             entry["days"][d] = [f"{path}/{day_col}={d}"] if d in present else []
 
+    # -- upkeep ---------------------------------------------------------------------------------
+
+    def compact(self) -> None:
+        """Writes all tables anew into few files, by day where they are kept by day, and publishes them at once.
+
+        Until then the versions before stay in force, so a run that fails leaves every table as it was.
+        """
+        self.begin()
+        for table, entry in self.state()["tables"].items():
+            rows = self.read(table)
+            if "days" not in entry:
+                self.replace(table, rows.hint("rebalance"))
+            elif parts := [path for paths in entry["days"].values() for path in paths]:
+                day_col = parts[0].rsplit("/", 1)[1].split("=")[0]
+                self.replace_days(table, rows, day_col, None)
+        self.publish()
+
+    def drop_superseded(self) -> None:
+        """Deletes the table versions that this object wrote and that the published state no longer names.
+
+        Versions of other runs stay, since a reader of theirs may be at work; their retention is the storage's.
+        """
+        tables = self.state()["tables"].values()
+        used = [p for t in tables for p in [*t.get("paths", []), *(x for own in (t.get("days") or {}).values() for x in own)]]
+        for path in sorted(self._made):
+            if not any(p == path or p.startswith(f"{path}/") for p in used):
+                where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+                self._made.discard(path)
+
+    def file_count(self, table: str) -> int:
+        """Data files kept for ``table``, those of superseded versions included."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        return files.load(f"{self.root}/{table}").count()
+
     # -- run metadata ---------------------------------------------------------------------------
 
     def meta(self) -> dict:
