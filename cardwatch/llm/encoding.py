@@ -45,28 +45,40 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.first = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known = 0
+        #: Sorted hashes of words, where their ids begin and how many they are; each level is over twice the next.
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.used = 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+        """Adds words by their sorted hashes. Levels merge as they fill up, so a word costs the same however many are known."""
         new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
-        first = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
-
-    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.known, hashes)
-        at[at == len(self.known)] = 0
-        return at, self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+        end = self.used + int(sizes.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * end - self.used, np.uint32)])
+        self.ids[self.used : end] = np.fromiter(chain.from_iterable(new), np.uint32, end - self.used)
+        level = (hashes, self.used + np.cumsum(sizes) - sizes, sizes)
+        while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
+            merged = [np.concatenate(pair) for pair in zip(self.levels.pop(), level)]
+            order = np.argsort(merged[0], kind="stable")
+            level = tuple(column[order] for column in merged)
+        self.levels.append(level)
+        self.used = end
+        self.known += len(hashes)
+
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word begin, how many they are, and whether it is known."""
+        first, sizes = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        found = np.zeros(len(hashes), bool)
+        for known, begins, counts in self.levels:
+            left = np.flatnonzero(~found)
+            at = np.minimum(np.searchsorted(known, hashes[left]), len(known) - 1)
+            same = known[at] == hashes[left]
+            left, at = left[same], at[same]
+            first[left], sizes[left], found[left] = begins[at], counts[at], True
+        return first, sizes, found
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text begin (one more entry than texts). A null text has none."""
@@ -76,18 +88,16 @@ class WordEncoder:
         breaks[1:] = _ASCII_MARK[raw.data[1:]] & _ASCII_WORD[raw.data[:-1]]
         words = find_words(texts, ~WHITE, breaks)
         distinct, sample, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-        at, found = self._look_up(distinct)
+        if self.known > REMEMBERED_WORDS:
+            self._forget()
+        begins, counts, found = self._look_up(distinct)
         if not found.all():
             data = texts.data.tobytes()
             missing = sample[~found]
             self._learn(distinct[~found], [data[a:b].decode() for a, b in zip(words.starts[missing], words.ends[missing])])
-            at, found = self._look_up(distinct)
-            if not found.all():  # the store was emptied to make room
-                missing = sample[~found]
-                self._learn(distinct[~found], [data[a:b].decode() for a, b in zip(words.starts[missing], words.ends[missing])])
-                at, _ = self._look_up(distinct)
-        sizes = self.sizes[at][word]
-        ids = self.ids[gather_runs(self.first[at][word], sizes)]
+            begins, counts, found = self._look_up(distinct)
+        sizes = counts[word]
+        ids = self.ids[gather_runs(begins[word], sizes)]
         first = np.concatenate([[0], np.cumsum(sizes)])[words.first].astype(np.int64)
         return self._with_special(raw, column, ids, first)
 
