@@ -65,3 +65,8 @@ def test_report_day_prunes_fact_partitions(spark, sf_small):
     plan = plan_of(daily.day_report(Warehouse(spark, wh.root), date(2024, 3, 29)))
     assert "PartitionFilters: [isnotnull(trans_day" in plan
     assert "trans_day#" in plan and ">= 2024-03-28" in plan
+
+
+def test_orphans_meet_their_cards_without_matching_ids(spark, sf_small):
+    plan = analysis.orphan_transactions(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join \w+, \(trans_id#", plan)
