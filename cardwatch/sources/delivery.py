@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardwatch.functions import file_date_of, file_name_of
@@ -27,6 +27,7 @@ class DeliveredFiles:
 
     def __init__(self, tables: Inputs, folder: str, upto: date):
         self.tables, self.spark, self.folder = tables, tables.spark, folder.rstrip("/")
+        self.parts: dict[str, list[Row]] = {}
         found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.folder).select("path")
         name = file_name_of(F.col("path"))
         kind = F.coalesce(*[F.when(name.rlike(pattern), F.lit(kind)) for kind, pattern in FILE_PATTERNS.items()])

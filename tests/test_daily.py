@@ -69,6 +69,27 @@ def test_rerun_changes_nothing(spark, sf_small, warehouse):
     assert rows(again.read(daily.REPORT).drop("event_day")) == first
 
 
+def test_days_in_a_row_equal_direct_reports(spark, sf_small, warehouse, monkeypatch):
+    inputs = Inputs(spark, sf_small)
+    days = [date(2024, 3, 28) + timedelta(days=n) for n in range(3)]
+    publish = daily._publish_day
+
+    def broken(wh, d):
+        if d == days[1]:
+            raise RuntimeError("injected failure of a report")
+        publish(wh, d)
+
+    with monkeypatch.context() as failing:
+        failing.setattr(daily, "_publish_day", broken)
+        with pytest.raises(RuntimeError):
+            daily.run_days(warehouse, inputs, (days[0], days[2]))
+    assert list(Warehouse(spark, warehouse.root).state()["tables"][daily.REPORT]["days"]) == [days[0].isoformat()]
+    after = daily.run_days(Warehouse(spark, warehouse.root), inputs, (days[0], days[2]))
+    assert after.state()["seq"] == 3
+    for d in days:
+        assert rows(daily.read_report(after, [d])) == rows(direct_report(spark, sf_small, d))
+
+
 def test_failed_run_leaves_previous_state(spark, sf_small, warehouse, monkeypatch):
     inputs = Inputs(spark, sf_small)
     daily.run_day(spark, warehouse, inputs, date(2024, 3, 29))
