@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from cardwatch.operators import sequences as seq
 from cardwatch.plans import analysis, histories
 from cardwatch.plans.model import FeedModel
 from cardwatch.sources.feeds import ACCOUNTS, CARDS
@@ -173,3 +174,10 @@ def test_tracked_columns(spark, folder):
 
 def test_history_integrity_holds(spark, folder):
     assert histories.history_integrity_check(spark, folder).count() == 0
+
+
+def test_lookback_computes_its_input_once(spark):
+    rows = spark.range(8).selectExpr("id % 2 AS key", "timestamp_ntz'2024-03-01 05:00:00' + make_dt_interval(0, 0, int(15 * id)) AS at")
+    both = seq.with_lookback(rows, "key", "at", 3600, 6 * 3600)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert (both.where(seq.OWN).count(), both.where(f"not {seq.OWN}").count()) == (8, 4)
