@@ -1,13 +1,11 @@
 """Passages that repeat, exactly or nearly, in other documents.
 
-All subsequences of a text that have one and the same least shingle hash form a compact window: the
-position of that hash, and how far one can go to either side without meeting a smaller one. These are
-the nodes of the text's Cartesian tree, and only the few windows as long as a passage matter. One hash
-alone says little, since a common phrase may hold it. So the windows of several hash functions are joined
-where they overlap, and documents meet on two least hashes at once, which passages that are alike share.
-
-The least document of those that meet leads the others, and each is compared with its leader only, so work
-grows with the documents of a group and not with their pairs. What a document shares with others but not,
+Two passages that are alike have a run of equal words in common: changes cost so many shingles that between
+them, or before the first, a long enough run is left. Each text is met at places that such a run fixes whatever
+stands around it, so no two alike passages miss each other (see :func:`least_run`).
+
+The least document of those that meet at a place leads the others, and each is compared with its leader only, so
+work grows with the documents of a group and not with their pairs. What a document shares with others but not,
 word for word, with its leader is then grouped by the words of whole passages. No exact repeat is lost by this,
 however many documents meet; a near repeat is found if one of its leaders has the passage.
 """
@@ -15,7 +13,6 @@ however many documents meet; a near repeat is found if one of its leaders has th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +24,6 @@ from cardwatch.llm.words import SPACED, find_words, flat_texts, mix, shingles, t
 from cardwatch.session import materialize
 
 SHINGLE = 5
-HASHES = 3
 #: Documents that are compared with one copy of their leader, about.
 FOLLOWERS = 1000
 #: Shingles that may be missing in a row within a passage: two changed words at most leave them out.
@@ -36,6 +32,11 @@ _GAP = 2 * SHINGLE
 _PAIRS = 4_000_000
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in their order."""
+    return mix(a * np.uint64(3) + b)
+
+
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of ``values[i:i + width]`` for every i with that many values from it on."""
     span = 1
@@ -46,79 +47,53 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def _smaller_before(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Number of the nearest smaller value before each one in its text, or -1. ``begins`` marks a text's first."""
-    before = np.arange(len(values)) - 1
-    before[begins] = -1
-    moving = np.flatnonzero(before >= 0)
-    while len(moving := moving[(before[moving] >= 0) & (values[before[moving]] >= values[moving])]):
-        before[moving] = before[before[moving]]
-    return before
+def least_run(width: int, similarity: float) -> int:
+    """Shingles in a row that two passages of ``width`` shingles or more have in common if they are alike.
+
+    Each change between equal runs costs either passage ``SHINGLE - 1`` shingles and one of them one more, and
+    all that is missing is at most a part of what is shared.
+    """
+    spare = (1 - similarity) / similarity
+    runs = [width]
+    for changes in range(1, width):
+        cost = changes * (2 * SHINGLE - 1)
+        shared = max(cost / spare if spare else np.inf, (width + changes * (SHINGLE - 1)) / (1 + spare))
+        runs.append(shared / (changes + 1))
+    return max(int(np.ceil(min(runs) - 1e-9)), 1)
 
 
-def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(position, low, high)`` of the compact windows that hold ``width`` values or more.
+def common_places(hashes: np.ndarray, first: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(at, key)`` of chosen places, so that texts with ``run`` equal values in a row have a key in common there.
 
-    ``hashes`` are those of several texts in a row, text ``i`` from ``first[i]`` on. ``low`` and ``high`` are
-    the first and last value of the window, both at most ``width - 1`` away from its least.
+    ``hashes`` are those of several texts in a row, text ``i`` from ``first[i]`` on. A key stands for half of ``run``
+    values from ``at`` on. The least key of all that lie in ``run`` values is chosen, whatever stands around them.
     """
-    if len(hashes) < width:
-        return (np.zeros(0, np.int64),) * 3
-    least = _sliding(hashes, width, np.minimum)
+    size = max(run // 2, 1)
+    keys = _sliding(hashes, size, _joined) if len(hashes) >= size else hashes[:0]
+    among = run - size + 1
+    if len(keys) < among:
+        return np.zeros(0, np.int64), keys[:0]
+    least = _sliding(keys, among, np.minimum).copy()
     ends = np.repeat(first[1:], np.diff(first))
-    least[np.arange(len(least)) + width > ends[: len(least)]] = 0  # would reach into the next text
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    chosen = np.flatnonzero((_sliding(around, width, np.maximum) == hashes) & (hashes > 0))
-    text = np.searchsorted(first, chosen, side="right") - 1
-    own = hashes[chosen]
-    changes = np.flatnonzero(np.diff(text)) + 1
-    left = _smaller_before(own, np.concatenate([[0], changes]).astype(int) if len(own) else changes)
-    right = len(own) - 1 - _smaller_before(own[::-1], (len(own) - np.concatenate([changes, [len(own)]])).astype(int) if len(own) else changes)[::-1]
-    low = np.where(left >= 0, chosen[left] + 1, first[text])
-    high = np.where(right < len(own), chosen[np.minimum(right, len(own) - 1)] - 1, first[text + 1] - 1)
-    return chosen, np.maximum(low, chosen - width + 1), np.minimum(high, chosen + width - 1)
-
-
-def shared_minima(hashes: list[np.ndarray], first: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(key, low, high)`` for each pair of hash functions: where their compact windows overlap.
-
-    All subsequences of ``width`` values between ``low`` and ``high`` have the same least hash under both
-    functions, and ``key`` stands for the two. ``hashes`` holds each function's values of several texts in a
-    row, text ``i`` from ``first[i]`` on.
-    """
-    windows = []
-    for values in hashes:
-        at, low, _ = compact_windows(values, first, width)
-        windows.append((values[at], low))
-    for (one, one_low), (other, other_low) in combinations(windows, 2):
-        low = np.union1d(one_low, other_low)
-        least = (values[np.searchsorted(begins, low, side="right") - 1] for values, begins in ((one, one_low), (other, other_low)))
-        key = mix(next(least)) ^ next(least)
-        text = np.searchsorted(first, low, side="right") - 1
-        new = np.ones(len(low), bool)
-        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-        key, low, text = key[new], low[new], text[new]
-        high = first[text + 1] - 1
-        inside = text[1:] == text[:-1]
-        high[:-1][inside] = low[1:][inside] + width - 2
-        yield key, low, high
-
-
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """``key, own, low, high`` of the places where compact windows of two hash functions overlap in each text."""
+    least[np.arange(len(least)) + run > ends[: len(least)]] = 0  # would reach into the next text
+    around = np.concatenate([np.zeros(among - 1, np.uint64), least, np.zeros(among - 1, np.uint64)])
+    at = np.flatnonzero((_sliding(around, among, np.maximum) == keys) & (keys > 0))
+    return at, keys[at]
+
+
+def _places(texts: DataFrame, run: int) -> DataFrame:
+    """``key, own, at`` of the places where a text meets all others that have ``run`` shingles in a row from it."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             every, first = shingles(find_words(flat_texts(batch.column("text")), SPACED), SHINGLE)
-            own = batch.column("own").to_numpy()
-            hashes = [mix(every + np.uint64(function + 1)) for function in range(HASHES)]
-            for key, low, high in shared_minima(hashes, first, width):
-                text = np.searchsorted(first, low, side="right") - 1
-                places = [(x - first[text]).astype(np.int32) for x in (low, high)]
-                columns = [pa.array(x) for x in (key.view(np.int64), own[text], *places)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "own", "low", "high"])
+            at, key = common_places(every, first, run)
+            text = np.searchsorted(first, at, side="right") - 1
+            own = batch.column("own").to_numpy()[text]
+            columns = [pa.array(x) for x in (key.view(np.int64), own, (at - first[text]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "own", "at"])
 
-    return texts.mapInArrow(find, "key long, own long, low int, high int")
+    return texts.mapInArrow(find, "key long, own long, at int")
 
 
 def _covered(low: np.ndarray, high: np.ndarray, end: int) -> np.ndarray:
@@ -190,11 +165,10 @@ def _alike(
     """The runs of :func:`matching_runs` that hold a ``wanted`` shingle, when those at ``here`` are those at ``there`` in the source."""
     apart = (np.diff(here) > _GAP + 1) | (np.abs(np.diff(here - there)) > _GAP)
     cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(here)]])
-    runs, left = [], [(a, b) for a, b in zip(cuts, cuts[1:]) if here[b - 1] - here[a] + 1 >= width and wanted[a:b].any()]
-    while left:
-        a, b = left.pop()
+    runs = []
+    for a, b in zip(cuts, cuts[1:]):
         first, last = here[a], here[b - 1]
-        if last - first + 1 < width:
+        if last - first + 1 < width or not wanted[a:b].any():
             continue
         own = np.unique(hashes[np.searchsorted(positions, first) : np.searchsorted(positions, last, side="right")])
         low, high = there[a:b].min(), there[a:b].max()
@@ -202,17 +176,31 @@ def _alike(
         both = len(np.intersect1d(own, other))
         if both >= similarity * (len(own) + len(np.unique(other)) - both):
             runs.append((int(first), int(last)))
-        elif (gaps := np.diff(here[a:b])).max() > 1:  # a part may be alike enough
-            middle = a + int(np.argmax(gaps)) + 1
-            left += [(a, middle), (middle, b)]
+        else:  # parts may be alike enough
+            runs += _alike_parts(here[a:b], there[a:b], width, similarity)
     return runs
 
 
+def _alike_parts(here: np.ndarray, there: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
+    """The longest parts in which what is missing on both sides is little enough for what is shared."""
+    breaks = np.flatnonzero((np.diff(here) != 1) | (np.diff(there) != 1))
+    begin, end = np.append(0, breaks + 1), np.append(breaks, len(here) - 1)
+    missing = here[begin[1:]] - here[end[:-1]] - 1 + np.abs(there[begin[1:]] - there[end[:-1]] - 1)
+    spare = (end - begin + 1) * (1 - similarity) / similarity
+    before = np.append(0, np.cumsum(spare[:-1] - missing))
+    # For each first run, the last one up to which the balance isn't negative.
+    best = np.maximum.accumulate((before + spare)[::-1])[::-1]
+    reached = np.searchsorted(-best, 1e-6 - before, side="right") - 1
+    first, last = here[begin], here[end[reached]]
+    further = np.append(True, last[1:] > np.maximum.accumulate(last)[:-1])
+    return [(int(x), int(y)) for x, y in zip(first[further], last[further]) if y - x + 1 >= width]
+
+
 def _passage_hashes(positions: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where ``width`` shingles stand in a row, and a hash of all of them."""
     if len(hashes) < width:
         return positions[:0], hashes[:0]
-    whole = _sliding(hashes, width, lambda a, b: mix(a * np.uint64(3) + b))
+    whole = _sliding(hashes, width, _joined)
     complete = positions[width - 1 :] - positions[: len(whole)] == width - 1
     return positions[: len(whole)][complete], whole[complete]
 
@@ -258,10 +246,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     spark = docs.sparkSession
     width = min_words - SHINGLE + 1
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("own"))
-    windows = materialize(spark, _windows(texts.select("text", "own"), width), "windows")
-    leaders = windows.groupBy("key").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader < last").drop("last")
-    shared = windows.join(leaders, "key").groupBy("own", "leader").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    shared = materialize(spark, shared, "shared-windows")
+    run = least_run(width, similarity)
+    met = materialize(spark, _places(texts.select("text", "own"), run), "places")
+    leaders = met.groupBy("key").agg(F.min("own").alias("leader"), F.max("own").alias("last")).where("leader < last").drop("last")
+    around = F.struct(F.greatest(F.col("at") - width, F.lit(0)).alias("low"), (F.col("at") + run + width).alias("high"))
+    shared = met.join(leaders, "key").groupBy("own", "leader").agg(F.collect_list(around).alias("spans"))
+    shared = materialize(spark, shared, "shared-places")
 
     tiles = shared.groupBy("leader").agg(F.ceil(F.count("*") / FOLLOWERS).alias("tiles"))
     every_tile = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)

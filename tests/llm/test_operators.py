@@ -123,6 +123,24 @@ def test_passages_with_edited_versions_before_them(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id) for r in found) == [(300 + k, 30, 50, 200 + k) for k in range(20)]
 
 
+def test_every_passage_with_a_changed_word_meets_its_source(spark):
+    rows = []
+    for k in range(300):
+        shared = prose(50).split()
+        changed = shared[:24] + ["changed"] + shared[25:]
+        rows += [(n + k, " ".join([prose(200), *version, prose(200)])) for n, version in ((0, shared), (1000, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id) for r in found) == [(1000 + k, 200, 50, k) for k in range(300)]
+
+
+def test_alike_part_between_changed_ones():
+    source = np.arange(300, dtype=np.uint64)
+    text = source.copy()
+    for at in (20, 40, 100, 120, 140):  # a changed word takes five shingles
+        text[at : at + 5] += np.uint64(1000)
+    assert passages.matching_runs(np.arange(150), text[:150], np.arange(300), source, 46, 0.8) == [(0, 99), (25, 119), (45, 139)]
+
+
 def test_passage_that_its_source_holds_twice():
     p, q, r = (np.arange(n, n + 60, dtype=np.uint64) for n in (0, 100, 200))
     between = [np.arange(n, n + 30, dtype=np.uint64) for n in (1000, 2000, 3000)]
